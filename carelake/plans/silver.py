@@ -308,7 +308,9 @@ def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- transactions
 
-def conform_transactions(rows: DataFrame) -> DataFrame:
+def conform_transactions(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Transactions in the silver model; ``keep`` names raw columns carried
+    along unchanged (for example ``landing_date``)."""
     ds = "datasource"
     return rows.select(
         namespaced(ds, "transactionid").alias("transaction_id"),
@@ -335,6 +337,7 @@ def conform_transactions(rows: DataFrame) -> DataFrame:
         epoch_ms_to_timestamp("modifieddate").alias("updated_at"),
         F.col(ds).alias("_source_system"),
         any_null(schemas.REQUIRED_TRANSACTION_COLUMNS).alias("_is_quarantined"),
+        *keep,
     )
 
 
