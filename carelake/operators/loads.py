@@ -175,6 +175,50 @@ def scd2_history(
     )
 
 
+def scd2_apply(
+    target: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    batch_time: str,
+    hash_col: str = "_row_hash",
+    sk_col: str | None = None,
+    sk_expr=None,
+) -> DataFrame:
+    """Apply many ordered batches to a stored type-2 history in one pass.
+
+    ``rows`` holds one row per (key, batch) with the target's business
+    columns and the batch run time. Batches at or before a key's current
+    version start are already reflected and are skipped, so replaying landed
+    batches adds nothing; later batches open versions where the fingerprint
+    changes, and the current version is closed at the first of them.
+    """
+    columns = target.columns
+    current = target.where(F.col("is_current"))
+    history = target.where(~F.col("is_current"))
+    starts = current.select(*keys, F.col("effective_from").alias("_cur_from"))
+    pending = (
+        rows.join(starts, list(keys), "left")
+        .where(F.col("_cur_from").isNull() | (F.col(batch_time) > F.col("_cur_from")))
+        .drop("_cur_from")
+        .withColumn("_stored", F.lit(False))
+    )
+    business = [c for c in rows.columns if c != batch_time]
+    seed = current.select(
+        *business, F.col("effective_from").alias(batch_time),
+        *[c for c in columns if c not in business and c not in ("effective_from", "effective_to", "is_current")],
+    ).withColumn("_stored", F.lit(True))
+    for c in seed.columns:
+        if c not in pending.columns:
+            pending = pending.withColumn(c, F.lit(None).cast(seed.schema[c].dataType))
+    combined = seed.unionByName(pending.select(*seed.columns))
+    versions = scd2_history(combined, keys, batch_time, hash_col)
+    if sk_col is not None and sk_expr is not None:
+        versions = versions.withColumn(
+            sk_col, F.when(F.col("_stored"), F.col(sk_col)).otherwise(sk_expr(versions))
+        )
+    return history.unionByName(versions.select(*columns))
+
+
 def snapshot_diff(
     current: DataFrame,
     previous: DataFrame | None,

@@ -186,16 +186,30 @@ def version_key(*columns: str) -> Column:
     return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]), 256)
 
 
+PROVIDER_KEY = ["provider_id", "_source_system"]
+PATIENT_KEY = ["patient_id", "_source_system"]
+HISTORY_COLUMNS = ("is_current", "effective_from", "effective_to")
+
+
+def provider_batches(raw_providers: DataFrame, time: Column | None = None) -> DataFrame:
+    """One conformed row per provider and landing batch (the smallest row),
+    with the batch run time in ``_batch_time``."""
+    rows = conform_providers(raw_providers)
+    raw_cols = [c for c in rows.columns if c.startswith("_raw_")]
+    one = first_per_key(rows, [*PROVIDER_KEY, "landing_date"], nulls_last_key(raw_cols))
+    business = [c for c in schemas.SILVER_PROVIDERS.fieldNames() if c not in HISTORY_COLUMNS + ("provider_sk",)]
+    return one.select(*business, (time if time is not None else batch_time()).alias("_batch_time"))
+
+
+def provider_sk(df: DataFrame) -> Column:
+    return version_key("_source_system", "provider_id", "effective_from")
+
+
 def build_silver_providers(raw_providers: DataFrame) -> DataFrame:
     """Type-2 provider history: each landing day is one batch, applied in
     order at its run time."""
-    rows = conform_providers(raw_providers)
-    raw_cols = [c for c in rows.columns if c.startswith("_raw_")]
-    one_per_batch = first_per_key(
-        rows, ["provider_id", "_source_system", "landing_date"], nulls_last_key(raw_cols)
-    ).withColumn("_batch_time", batch_time())
-    hist = scd2_history(one_per_batch, ["provider_id", "_source_system"], "_batch_time")
-    hist = hist.withColumn("provider_sk", version_key("_source_system", "provider_id", "effective_from"))
+    hist = scd2_history(provider_batches(raw_providers), PROVIDER_KEY, "_batch_time")
+    hist = hist.withColumn("provider_sk", provider_sk(hist))
     return hist.select(*schemas.SILVER_PROVIDERS.fieldNames())
 
 
@@ -244,21 +258,32 @@ def conform_patients(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_silver_patients(patients_a: DataFrame, patients_b: DataFrame) -> DataFrame:
-    """Type-2 patient history of both hospitals; the clear SSN never leaves
-    this function (only its digest and the fingerprint are kept)."""
+def patient_batches(patients_a: DataFrame, patients_b: DataFrame, time: Column | None = None) -> DataFrame:
+    """One conformed row per patient and landing batch (newest modification,
+    ties to the smallest row), with the batch run time in ``_batch_time``.
+    The clear SSN is used for the fingerprint and dropped here."""
     rows = patient_rows(patients_a, schemas.HOSPITAL_A).unionByName(
         patient_rows(patients_b, schemas.HOSPITAL_B)
     )
     conformed = conform_patients(rows)
     raw_cols = [f"_raw_{c}" for c in PATIENT_RAW_ORDER]
-    one_per_batch = first_per_key(
-        conformed,
-        ["patient_id", "_source_system", "landing_date"],
+    one = first_per_key(
+        conformed, [*PATIENT_KEY, "landing_date"],
         [F.col("modifieddate").desc_nulls_last(), *nulls_last_key(raw_cols)],
-    ).withColumn("_batch_time", batch_time())
-    hist = scd2_history(one_per_batch, ["patient_id", "_source_system"], "_batch_time")
-    hist = hist.withColumn("patient_sk", version_key("_source_system", "patient_id", "effective_from"))
+    )
+    business = [c for c in schemas.SILVER_PATIENTS.fieldNames() if c not in HISTORY_COLUMNS + ("patient_sk",)]
+    return one.select(*business, (time if time is not None else batch_time()).alias("_batch_time"))
+
+
+def patient_sk(df: DataFrame) -> Column:
+    return version_key("_source_system", "patient_id", "effective_from")
+
+
+def build_silver_patients(patients_a: DataFrame, patients_b: DataFrame) -> DataFrame:
+    """Type-2 patient history of both hospitals; the clear SSN never reaches
+    silver (only its digest and the fingerprint are kept)."""
+    hist = scd2_history(patient_batches(patients_a, patients_b), PATIENT_KEY, "_batch_time")
+    hist = hist.withColumn("patient_sk", patient_sk(hist))
     return hist.select(*schemas.SILVER_PATIENTS.fieldNames())
 
 
