@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter
 
@@ -48,3 +50,11 @@ def assert_same_multiset(got, want):
     missing = list((w - g).elements())[:5]
     extra = list((g - w).elements())[:5]
     assert g == w, f"missing {len(list((w - g).elements()))} e.g. {missing}; extra {len(list((g - w).elements()))} e.g. {extra}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text that ``DataFrame.explain`` prints."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
