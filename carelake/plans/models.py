@@ -79,7 +79,7 @@ def build_claim_denial_model(claims: DataFrame, encounters: DataFrame, split=DEN
     train = data.where(F.col("claim_date") < F.lit(split))
     test = data.where((F.col("claim_date") >= F.lit(split)))
     model = Pipeline(stages=_feature_stages(DENIAL_CATEGORICAL, numeric) + [
-        GBTClassifier(labelCol="label_d", featuresCol="features", maxIter=40, maxDepth=4, seed=SEED)
+        GBTClassifier(labelCol="label_d", featuresCol="features", maxIter=20, maxDepth=4, seed=SEED)
     ]).fit(train)
     scored = model.transform(test)
     return scored.select(
@@ -114,7 +114,7 @@ def build_payment_delay_model(t: DataFrame, split=DELAY_SPLIT) -> DataFrame:
     train = data.where(F.col("service_date") < F.lit(split))
     test = data.where(F.col("service_date") >= F.lit(split))
     model = Pipeline(stages=_feature_stages(DELAY_CATEGORICAL, numeric) + [
-        GBTRegressor(labelCol="label_d", featuresCol="features", maxIter=40, maxDepth=5, seed=SEED,
+        GBTRegressor(labelCol="label_d", featuresCol="features", maxIter=15, maxDepth=5, seed=SEED,
                      lossType="absolute")
     ]).fit(train)
     return model.transform(test).select(
