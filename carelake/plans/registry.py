@@ -385,3 +385,43 @@ def npi_refresh_due(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, m
     return build_npi_refresh_due(
         read_raw(spark, root, "hosp_providers"), read_raw(spark, root, "npi_responses"), run_date, max_age_days
     )
+
+
+# ---------------------------------------------------------------- drift
+
+def build_registry_record_drift(responses: DataFrame) -> DataFrame:
+    """How each NPI's registry record moved across snapshot days.
+
+    Daily snapshots (one row per day and NPI) are compared with the NPI's
+    previous snapshot day: ``FIRST_SEEN``, ``FOUND_CHANGED`` (found flag
+    flipped), ``NAME_CHANGED`` (first or last name differs, NULL-safe) or
+    ``UPDATED`` (only the last-update stamp differs). Days without a change
+    are not reported.
+    """
+    snaps = build_daily_snapshots(responses)
+    w = Window.partitionBy("npi_id").orderBy("dt")
+    prev = {c: F.lag(c).over(w) for c in ("dt", "npi_found", "npi_first_name", "npi_last_name", "npi_last_updated")}
+    out = snaps.select(
+        "npi_id", "dt", "npi_found", "npi_first_name", "npi_last_name", "npi_last_updated",
+        *[v.alias(f"prev_{k}") for k, v in prev.items()],
+    )
+
+    def differs(c):
+        return ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+
+    change = (
+        F.when(F.col("prev_dt").isNull(), F.lit("FIRST_SEEN"))
+        .when(differs("npi_found"), F.lit("FOUND_CHANGED"))
+        .when(differs("npi_first_name") | differs("npi_last_name"), F.lit("NAME_CHANGED"))
+        .when(differs("npi_last_updated"), F.lit("UPDATED"))
+    )
+    return out.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "npi_id", "dt", "change", F.col("prev_dt").alias("previous_dt"),
+        F.col("prev_npi_first_name").alias("previous_first_name"), "npi_first_name",
+        F.col("prev_npi_last_name").alias("previous_last_name"), "npi_last_name",
+        F.col("prev_npi_last_updated").alias("previous_last_updated"), "npi_last_updated",
+    )
+
+
+def registry_record_drift(spark: SparkSession, root: str) -> DataFrame:
+    return build_registry_record_drift(read_raw(spark, root, "npi_responses"))

@@ -409,3 +409,26 @@ def build_claim_denial_rate_by_payor(claims: DataFrame) -> DataFrame:
 
 def claim_denial_rate_by_payor(spark: SparkSession, root: str) -> DataFrame:
     return build_claim_denial_rate_by_payor(silver.silver_claims(spark, root))
+
+
+# ---------------------------------------------------------------- leakage
+
+def build_unbilled_encounters(encounters: DataFrame, t: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clean encounters on or before ``as_of`` that no clean billing line
+    references: visits that may never have been billed.
+
+    The transaction side is reduced to its distinct encounter keys before the
+    anti-join, so the shuffle carries one row per billed encounter.
+    """
+    billed = clean(t).select("encounter_id", KEY).distinct()
+    visits = clean(encounters).where(F.col("encounter_date") <= F.lit(as_of))
+    open_visits = visits.join(billed, ["encounter_id", KEY], "left_anti")
+    return open_visits.select(
+        "encounter_id", KEY, "patient_id", "dept_id", "provider_id", "encounter_type", "encounter_date",
+        F.datediff(F.lit(as_of), "encounter_date").alias("days_unbilled"),
+    )
+
+
+def unbilled_encounters(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = SilverTables(spark, root)
+    return build_unbilled_encounters(s.encounters, s.transactions, as_of)

@@ -228,3 +228,35 @@ def test_approximations_within_bounds(spark, root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_unbilled_encounters(spark, root):
+    import datetime as dt
+    e = silver.silver_encounters(spark, root).where("NOT _is_quarantined").collect()
+    billed = {(r.encounter_id, r._source_system)
+              for r in silver.silver_transactions(spark, root).where("NOT _is_quarantined").collect()}
+    want = {(r.encounter_id, r._source_system) for r in e
+            if r.encounter_date <= dt.date(2024, 12, 31) and (r.encounter_id, r._source_system) not in billed}
+    got = {(r.encounter_id, r._source_system) for r in reports.unbilled_encounters(spark, root).collect()}
+    assert got == want
+
+
+def test_registry_record_drift(spark, root):
+    from carelake.plans import registry
+    snaps = registry.build_daily_snapshots(read_raw(spark, root, "npi_responses")).collect()
+    by = defaultdict(list)
+    for s in snaps:
+        by[s.npi_id].append(s)
+    want = {}
+    for npi, rows in by.items():
+        rows.sort(key=lambda r: r.dt)
+        want[(npi, rows[0].dt)] = "FIRST_SEEN"
+        for a, b in zip(rows, rows[1:]):
+            if a.npi_found != b.npi_found:
+                want[(npi, b.dt)] = "FOUND_CHANGED"
+            elif (a.npi_first_name, a.npi_last_name) != (b.npi_first_name, b.npi_last_name):
+                want[(npi, b.dt)] = "NAME_CHANGED"
+            elif a.npi_last_updated != b.npi_last_updated:
+                want[(npi, b.dt)] = "UPDATED"
+    got = {(r.npi_id, r.dt): r.change for r in registry.registry_record_drift(spark, root).collect()}
+    assert got == want
