@@ -1,5 +1,5 @@
 """Predictive jobs built with ``pyspark.ml``: training and scoring are
-distributed; nothing is collected to the driver.
+distributed; no training rows are collected.
 
 Categorical features are indexed and one-hot encoded (unseen values map to a
 reserved slot); numeric features with gaps get a zero plus a missing flag.
