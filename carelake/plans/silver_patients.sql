@@ -33,7 +33,8 @@ WITH raw AS (
     SELECT *, lag(_row_hash) OVER (PARTITION BY patient_id, _source_system ORDER BY bt) AS prev FROM h)
   WHERE prev IS NULL OR prev <> _row_hash
 )
-SELECT patient_id, src_patient_id, ssn_hash, date_of_birth, first_name, last_name, middle_name,
+SELECT sha256(_source_system || '|' || patient_id || '|' || strftime(bt, '%Y-%m-%d %H:%M:%S')) AS patient_sk,
+       patient_id, src_patient_id, ssn_hash, date_of_birth, first_name, last_name, middle_name,
        phone_number, address, gender, updated_at, _source_system, _row_hash,
        (date_of_birth IS NULL OR first_name IS NULL OR last_name IS NULL OR gender IS NULL) AS _is_quarantined,
        lead(bt) OVER (PARTITION BY patient_id, _source_system ORDER BY bt) IS NULL AS is_current,

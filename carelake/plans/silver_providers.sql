@@ -24,7 +24,8 @@ WITH c AS (
     SELECT *, lag(_row_hash) OVER (PARTITION BY provider_id, _source_system ORDER BY bt) AS prev FROM h)
   WHERE prev IS NULL OR prev <> _row_hash
 )
-SELECT provider_id, src_provider_id, dept_id, npi, first_name, last_name, specialization, _source_system,
+SELECT sha256(_source_system || '|' || provider_id || '|' || strftime(bt, '%Y-%m-%d %H:%M:%S')) AS provider_sk,
+       provider_id, src_provider_id, dept_id, npi, first_name, last_name, specialization, _source_system,
        _row_hash,
        (dept_id IS NULL OR npi IS NULL OR first_name IS NULL OR last_name IS NULL OR specialization IS NULL)
          AS _is_quarantined,
