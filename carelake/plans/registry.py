@@ -263,7 +263,7 @@ def build_npi_validation_run(
     snap = build_npi_snapshot(responses, day).withColumn("dt", F.lit(day))
     counts["npi_snapshot"] = write_dated(snap, f"{out_root}/npi_snapshot")
     stored = (
-        spark.read.schema(schemas.NPI_SNAPSHOT.add("dt", T.DateType()))
+        spark.read.schema(T.StructType(list(schemas.NPI_SNAPSHOT.fields) + [T.StructField("dt", T.DateType())]))
         .parquet(f"{out_root}/npi_snapshot")
         .where(F.col("dt") == F.lit(day))
         .select(*SNAPSHOT_COLUMNS)

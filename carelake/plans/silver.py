@@ -193,10 +193,13 @@ HISTORY_COLUMNS = ("is_current", "effective_from", "effective_to")
 
 def provider_batches(raw_providers: DataFrame, time: Column | None = None) -> DataFrame:
     """One conformed row per provider and landing batch (the smallest row),
-    with the batch run time in ``_batch_time``."""
+    with the batch run time in ``_batch_time``. Given a run ``time``, the
+    rows form a single batch at that time (the newest extract's row wins)."""
     rows = conform_providers(raw_providers)
     raw_cols = [c for c in rows.columns if c.startswith("_raw_")]
-    one = first_per_key(rows, [*PROVIDER_KEY, "landing_date"], nulls_last_key(raw_cols))
+    # Landed history: one batch per landing day. A run's extract: one batch.
+    per = PROVIDER_KEY if time is not None else [*PROVIDER_KEY, "landing_date"]
+    one = first_per_key(rows, per, [F.col("landing_date").desc_nulls_last(), *nulls_last_key(raw_cols)])
     business = [c for c in schemas.SILVER_PROVIDERS.fieldNames() if c not in HISTORY_COLUMNS + ("provider_sk",)]
     return one.select(*business, (time if time is not None else batch_time()).alias("_batch_time"))
 
@@ -261,15 +264,19 @@ def conform_patients(rows: DataFrame) -> DataFrame:
 def patient_batches(patients_a: DataFrame, patients_b: DataFrame, time: Column | None = None) -> DataFrame:
     """One conformed row per patient and landing batch (newest modification,
     ties to the smallest row), with the batch run time in ``_batch_time``.
-    The clear SSN is used for the fingerprint and dropped here."""
+    Given a run ``time``, the rows form a single batch at that time. The
+    clear SSN is used for the fingerprint and dropped here."""
     rows = patient_rows(patients_a, schemas.HOSPITAL_A).unionByName(
         patient_rows(patients_b, schemas.HOSPITAL_B)
     )
     conformed = conform_patients(rows)
     raw_cols = [f"_raw_{c}" for c in PATIENT_RAW_ORDER]
+    # Landed history: one batch per landing day. A run's extract: one batch.
+    per = PATIENT_KEY if time is not None else [*PATIENT_KEY, "landing_date"]
     one = first_per_key(
-        conformed, [*PATIENT_KEY, "landing_date"],
-        [F.col("modifieddate").desc_nulls_last(), *nulls_last_key(raw_cols)],
+        conformed, per,
+        [F.col("modifieddate").desc_nulls_last(), F.col("landing_date").desc_nulls_last(),
+         *nulls_last_key(raw_cols)],
     )
     business = [c for c in schemas.SILVER_PATIENTS.fieldNames() if c not in HISTORY_COLUMNS + ("patient_sk",)]
     return one.select(*business, (time if time is not None else batch_time()).alias("_batch_time"))
