@@ -13,7 +13,9 @@ silver load succeeded, so a run that stops in between is extracted again.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +49,12 @@ class RunLog:
 
     def __init__(self, run_id: str):
         self.run_id, self.events = run_id, []
+        self._lock = threading.Lock()
 
     def log(self, event_type: str, message: str, datasource=None, table=None) -> None:
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        self.events.append((now, event_type, message, datasource, table, self.run_id))
+        with self._lock:
+            self.events.append((now, event_type, message, datasource, table, self.run_id))
 
     def save(self, spark: SparkSession, path: str) -> int:
         return append_table(spark.createDataFrame(self.events, schemas.RUN_LOG), path)
@@ -86,6 +90,7 @@ def ingest(
     log_path: str,
     run_time: dt.datetime | None = None,
     defer_audit: bool = False,
+    parallelism: int = 4,
 ) -> IngestResult:
     """Extract every active table and land it.
 
@@ -103,8 +108,7 @@ def ingest(
     ).collect()
     marks = {(r["datasource"], r["tablename"]): r["watermark_ts"]
              for r in build_watermark_lookup(config, audit).collect()}
-    status, audit_rows, extracts = [], [], {}
-    for e in entries:
+    def one(e):
         ds, table, lt = e["datasource"], e["tablename"], e["load_type"]
         log.log("INFO", f"extract {table} ({lt})", ds, table)
         try:
@@ -114,12 +118,19 @@ def ingest(
             count = write_landing_batch(df, f"{landing_root}/{ds}/{table}", load_date, run_id)
         except Exception as exc:  # a failing table is reported, never fatal
             log.log("ERROR", f"{type(exc).__name__}: {exc}", ds, table)
-            status.append((ds, table, lt, "FAILED", None))
-            continue
-        extracts[(ds, table)] = df
-        audit_rows.append((ds, table, lt, count, run_time, "SUCCESS"))
-        status.append((ds, table, lt, "SUCCESS", count))
+            return (ds, table, lt, "FAILED", None), None, None
         log.log("SUCCESS", f"landed {count} rows", ds, table)
+        return (ds, table, lt, "SUCCESS", count), (ds, table, lt, count, run_time, "SUCCESS"), df
+
+    # Tables are extracted concurrently: each extract is its own Spark job.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        outcomes = list(pool.map(one, entries))
+    status, audit_rows, extracts = [], [], {}
+    for (st, audit_row, df), e in zip(outcomes, entries):
+        status.append(st)
+        if audit_row is not None:
+            audit_rows.append(audit_row)
+            extracts[(e["datasource"], e["tablename"])] = df
     if audit_rows and not defer_audit:
         write_audit(spark, audit_rows, audit_path)
     log.save(spark, log_path)

@@ -46,11 +46,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
 
 
-def build_session(master: str | None = None, app: str = "carelake") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app: str = "carelake",
+    shuffle_partitions: int = 2000,
+    partition_bytes: str = "256m",
+) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    Adaptive execution coalesces small shuffles and splits skewed join
-    partitions at run time; the UI stays off for batch runs.
+    Shuffles start wide (``shuffle_partitions``) and adaptive execution
+    coalesces them to about ``partition_bytes`` each, so one setting fits a
+    daily increment and a multi-terabyte backfill; skewed join partitions are
+    split at run time; file splits match the shuffle partition size so tasks
+    fit in executor memory. The UI stays off for batch runs.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -58,7 +66,10 @@ def build_session(master: str | None = None, app: str = "carelake") -> SparkSess
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
