@@ -425,3 +425,22 @@ def build_registry_record_drift(responses: DataFrame) -> DataFrame:
 
 def registry_record_drift(spark: SparkSession, root: str) -> DataFrame:
     return build_registry_record_drift(read_raw(spark, root, "npi_responses"))
+
+
+def read_previous_snapshot(spark: SparkSession, dataset: str, run_date=DEFAULT_RUN_DATE) -> DataFrame | None:
+    """The latest snapshot partition before the run date in a written dated
+    dataset, or None when there is none. Only the partition column is listed
+    to find the day, and only that day's files are read. A real read error
+    (an unreadable file) raises instead of reading as "no snapshot"."""
+    day = _day(run_date)
+    with_dt = T.StructType(list(schemas.NPI_SNAPSHOT.fields) + [T.StructField("dt", T.DateType())])
+    try:
+        stored = spark.read.schema(with_dt).parquet(dataset)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+    prev = stored.where(F.col("dt") < day).agg(F.max("dt")).first()[0]
+    if prev is None:
+        return None
+    return stored.where(F.col("dt") == F.lit(prev)).select(*SNAPSHOT_COLUMNS)

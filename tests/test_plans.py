@@ -34,3 +34,8 @@ def test_reports_prune_columns_at_the_scan(spark, sf001):
 def test_fixed_size_dimensions_are_broadcast(spark, sf001):
     plan = plan_text(gold.provider_department_charge(spark, sf001), "simple")
     assert "BroadcastHashJoin" in plan
+
+
+def test_top_one_per_key_is_limited_before_the_shuffle(spark, sf001):
+    plan = plan_text(silver.silver_transactions(spark, sf001), "simple")
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
