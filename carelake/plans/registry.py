@@ -270,7 +270,7 @@ def build_npi_validation_run(
     )
     validation = build_npi_validation(providers_as_of(raw_providers, day), stored)
     counts["npi_validation"] = write_dated(validation.withColumn("dt", F.lit(day)), f"{out_root}/npi_validation")
-    changes = build_npi_change_detection(stored, previous_snapshot(responses, day))
+    changes = build_npi_change_detection(stored, _previous_for_run(spark, responses, f"{out_root}/npi_snapshot", day))
     counts["npi_change_detection"] = write_dated(
         changes.withColumn("dt", F.lit(day)), f"{out_root}/npi_change_detection"
     )
@@ -278,6 +278,22 @@ def build_npi_validation_run(
     return spark.createDataFrame(rows, "dataset string, dt date, row_count bigint")
 
 
+def _previous_for_run(spark: SparkSession, responses: DataFrame, dataset: str, day: dt.date) -> DataFrame:
+    """The previous snapshot for a run: the stored partition of the latest
+    earlier fetch day when the dataset has it, else rebuilt from the saved
+    responses of that day."""
+    prev_day = responses.where(F.to_date("fetched_at") < F.lit(day)).agg(F.max(F.to_date("fetched_at"))).first()[0]
+    if prev_day is None:
+        return spark.createDataFrame([], schemas.NPI_SNAPSHOT)
+    stored = read_previous_snapshot(spark, dataset, day)
+    if stored is not None:
+        with_dt = T.StructType(list(schemas.NPI_SNAPSHOT.fields) + [T.StructField("dt", T.DateType())])
+        on_day = spark.read.schema(with_dt).parquet(dataset).where(F.col("dt") == F.lit(prev_day))
+        if on_day.limit(1).count() > 0:
+            return on_day.select(*SNAPSHOT_COLUMNS)
+    return previous_snapshot(responses, day)
+
+
 def npi_validation_run(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     ensure_utc(spark)
     return build_npi_validation_run(

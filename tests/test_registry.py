@@ -148,3 +148,29 @@ def test_shared_npi_and_conflicts(spark):
     problems = {(row.provider_id, row.problem) for row in r.build_provider_npi_conflicts(p).collect()}
     assert problems == {("HA-P2", "NAME_CONFLICT"), ("HB-P8", "NAME_CONFLICT"), ("HA-P3", "MISSING"),
                         ("HA-P4", "MALFORMED")}
+
+
+def test_daily_job_writes_three_dated_datasets_and_reuses_stored_snapshots(spark):
+    import tempfile
+
+    df = responses(spark, [
+        (1, 10, ts(30), 200, person("A", "B", updated="2024-01-01")),
+        (2, 10, ts(31), 200, person("A", "B", updated="2024-06-01")),
+        (3, 11, ts(31), 200, person("C", "D")),
+    ])
+    providers = spark.createDataFrame([
+        ("hospital_a", "H1-P1", "A", "B", "x", "D1", 10, dt.date(2024, 12, 30)),
+        ("hospital_a", "H1-P2", "C", "D", "x", "D1", 11, dt.date(2024, 12, 30)),
+    ], schemas.RAW_PROVIDERS)
+    out = tempfile.mkdtemp(prefix="registry-")
+    first = r.build_npi_validation_run(spark, providers, df, out, dt.date(2024, 12, 30))
+    again = r.build_npi_validation_run(spark, providers, df, out, dt.date(2024, 12, 31))
+    assert {(x.dataset, x.row_count) for x in first.collect()} == {
+        ("npi_snapshot", 1), ("npi_validation", 2), ("npi_change_detection", 1)}
+    assert {(x.dataset, x.row_count) for x in again.collect()} == {
+        ("npi_snapshot", 2), ("npi_validation", 2), ("npi_change_detection", 2)}
+    changes = spark.read.parquet(f"{out}/npi_change_detection").where("dt = DATE'2024-12-31'")
+    assert dict(changes.select("npi_id", "change_type").collect()) == {"10": "UPDATED", "11": "NEW"}
+    r.build_npi_validation_run(spark, providers, df, out, dt.date(2024, 12, 31))
+    days = sorted({x.dt for x in spark.read.parquet(f"{out}/npi_snapshot").collect()})
+    assert days == [dt.date(2024, 12, 30), dt.date(2024, 12, 31)]
