@@ -81,13 +81,31 @@ def _append_new_pairs(spark, batch_rows: DataFrame, path: str, schema, batch_id:
     write_batch(pairs.join(seen, cols, "left_anti"), path, batch_id)
 
 
+def key_ranges(rows: DataFrame):
+    """A filter on the stored keys that can match the batch: per source, the
+    batch's smallest and largest key. It is pushed to the Parquet scan, so
+    files whose key statistics fall outside every range are skipped; new
+    transactions mostly carry recent ids, so most stored files are never read.
+    The bounds are one row per source."""
+    bounds = rows.groupBy("_source_system").agg(
+        F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi")).collect()
+    cond = F.lit(False)
+    for b in bounds:
+        if b.lo is None:
+            continue
+        cond = cond | ((F.col("_source_system") == F.lit(b._source_system))
+                       & F.col("transaction_id").between(F.lit(b.lo), F.lit(b.hi)))
+    return cond
+
+
 def make_handler(tables: TransactionStreamTables, revenue: bool = False, late: bool = False,
                  max_lateness_days: int = 30):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = conform_transactions(first_loaded_version(batch, "transactionid"), keep=("landing_date",))
-        stored = earlier(spark, tables.appended, APPENDED, batch_id).select(*KEY)
-        write_batch(rows.join(stored, KEY, "left_anti"), tables.appended, batch_id)
+        stored = earlier(spark, tables.appended, APPENDED, batch_id).where(key_ranges(rows)).select(*KEY)
+        new_rows = rows.join(stored, KEY, "left_anti").sortWithinPartitions(*reversed(KEY))
+        write_batch(new_rows, tables.appended, batch_id)
         # Derived states read the rows just committed, not the lineage.
         new = read_table(spark, tables.appended, APPENDED).where(F.col(BATCH) == batch_id)
         clean = new.where(~F.col("_is_quarantined"))
