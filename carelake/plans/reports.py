@@ -31,13 +31,17 @@ def _money_sum(c: str) -> Column:
 
 def build_patient_readmission_30d(encounters: DataFrame, window_days: int = 30) -> DataFrame:
     """For each inpatient stay, the patient's next inpatient admission on a
-    later day and whether it fell within ``window_days``."""
+    later day and whether it fell within ``window_days``.
+
+    The next admission is found over the patient's distinct stay days (a
+    partial aggregate first), so a patient with a huge number of stays is
+    reduced to one row per day before any window sees it.
+    """
     stays = clean(encounters).where(F.lower(F.trim("encounter_type")) == "inpatient")
-    day = F.unix_date("encounter_date")
-    later = (
-        Window.partitionBy("patient_id", KEY).orderBy(day).rangeBetween(1, Window.unboundedFollowing)
-    )
-    out = stays.withColumn("next_inpatient_date", F.min("encounter_date").over(later))
+    days = stays.select("patient_id", KEY, "encounter_date").distinct()
+    by_patient = Window.partitionBy("patient_id", KEY).orderBy("encounter_date")
+    nxt = days.withColumn("next_inpatient_date", F.lead("encounter_date").over(by_patient))
+    out = stays.join(nxt, ["patient_id", KEY, "encounter_date"])
     gap = F.datediff("next_inpatient_date", "encounter_date")
     return out.select(
         "encounter_id", KEY, "patient_id", "dept_id", "encounter_date", "next_inpatient_date",
@@ -81,18 +85,46 @@ def patient_visit_frequency(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- transactions
 
 def build_patient_running_balance(t: DataFrame) -> DataFrame:
-    w = Window.partitionBy("patient_id", KEY).orderBy("service_date", "transaction_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    billed = F.sum(F.col("amount").cast(MONEY)).over(upto)
-    paid = F.sum(F.coalesce(F.col("paid_amount"), F.lit(0.0)).cast(MONEY)).over(upto)
-    out = clean(t).select(
-        "transaction_id", KEY, "patient_id", "service_date", "amount", "paid_amount"
-    ).withColumn("seq", F.row_number().over(w)).withColumn("_b", billed).withColumn("_p", paid)
-    return out.select(
-        "transaction_id", KEY, "patient_id", "service_date", F.col("seq").cast("int"),
-        F.col("_b").cast("double").alias("cumulative_billed"),
-        F.col("_p").cast("double").alias("cumulative_paid"),
-        (F.col("_b") - F.col("_p")).cast("double").alias("running_balance"),
+    """Running billed and paid amounts per patient in service order.
+
+    A two-level prefix sum: day totals per patient are accumulated over the
+    patient's days (one row per day), then rows are accumulated within their
+    day and offset by the earlier days' totals. No window ever holds all of
+    a patient's transactions, so one patient with a large share of rows
+    spreads over as many tasks as it has service days.
+    """
+    rows = clean(t).select(
+        "transaction_id", KEY, "patient_id", "service_date",
+        F.col("amount").cast(MONEY).alias("_b"),
+        F.coalesce(F.col("paid_amount"), F.lit(0.0)).cast(MONEY).alias("_p"),
+    )
+    patient_day = ["patient_id", KEY, "service_date"]
+    days = rows.groupBy(*patient_day).agg(
+        F.sum("_b").alias("_day_b"), F.sum("_p").alias("_day_p"), F.count(F.lit(1)).alias("_day_n"))
+    before = Window.partitionBy("patient_id", KEY).orderBy("service_date").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = days.select(
+        *patient_day,
+        F.coalesce(F.sum("_day_b").over(before), F.lit(0)).alias("_off_b"),
+        F.coalesce(F.sum("_day_p").over(before), F.lit(0)).alias("_off_p"),
+        F.coalesce(F.sum("_day_n").over(before), F.lit(0)).alias("_off_n"),
+    )
+    within = Window.partitionBy(*patient_day).orderBy("transaction_id")
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        rows.withColumn("_n", F.row_number().over(within))
+        .withColumn("_cb", F.sum("_b").over(upto))
+        .withColumn("_cp", F.sum("_p").over(upto))
+        .join(offsets, patient_day)
+    )
+    billed = F.col("_off_b") + F.col("_cb")
+    paid = F.col("_off_p") + F.col("_cp")
+    return ranked.select(
+        "transaction_id", KEY, "patient_id", "service_date",
+        (F.col("_off_n") + F.col("_n")).cast("int").alias("seq"),
+        billed.cast("double").alias("cumulative_billed"),
+        paid.cast("double").alias("cumulative_paid"),
+        (billed - paid).cast("double").alias("running_balance"),
     )
 
 
@@ -311,48 +343,43 @@ def department_revenue_share(spark: SparkSession, root: str) -> DataFrame:
 def build_patient_history_as_of(t: DataFrame, patients: DataFrame) -> DataFrame:
     """Patient attributes valid at each clean transaction's service date.
 
-    An as-of join without pairing every version with every transaction:
-    versions and transactions of one patient are interleaved in time order
-    and each transaction carries forward the latest version that started at
-    or before it; that version qualifies only if it is still open then.
+    A bucketed range join: each version is listed once per calendar year it
+    covers, and transactions join on (patient, source, year) with the
+    interval as a residual condition. A version list is small, so the
+    listing adds a few rows per version, and a patient with a large share of
+    transactions is split by year (and further by adaptive skew handling)
+    instead of landing in one task.
     """
+    last_year = F.year(F.coalesce(F.col("effective_to"), F.lit("9999-12-31").cast("timestamp")))
     versions = patients.where(~F.col("_is_quarantined")).select(
-        "patient_id", KEY,
-        F.col("effective_from").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.struct(
-            F.col("effective_from").alias("version_effective_from"), "effective_to", "first_name",
-            "last_name", "address", "phone_number", F.col("is_current").alias("is_current_version"),
-        ).alias("_v"),
-        F.lit(None).cast("string").alias("transaction_id"),
-        F.lit(None).cast("date").alias("service_date"),
+        F.col("patient_id").alias("_pid"), F.col(KEY).alias("_src"),
+        F.col("effective_from").alias("version_effective_from"), F.col("effective_to").alias("_to"),
+        "first_name", "last_name", "address", "phone_number", F.col("is_current").alias("is_current_version"),
+        F.explode(F.sequence(F.year("effective_from"), F.least(last_year, F.lit(YEAR_BUCKET_LIMIT))))
+        .alias("_year"),
     )
     facts = clean(t).select(
-        "patient_id", KEY,
+        "transaction_id", KEY, "patient_id", "service_date",
         F.timestamp_seconds(F.unix_date("service_date").cast("bigint") * 86400).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(versions.schema["_v"].dataType).alias("_v"),
-        "transaction_id", "service_date",
+        F.least(F.year("service_date"), F.lit(YEAR_BUCKET_LIMIT)).alias("_year"),
     )
-    w = (
-        Window.partitionBy("patient_id", KEY).orderBy("_t", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cond = (
+        (facts["patient_id"] == versions["_pid"]) & (facts[KEY] == versions["_src"])
+        & (facts["_year"] == versions["_year"])
+        & (versions["version_effective_from"] <= facts["_t"])
+        & (versions["_to"].isNull() | (versions["_to"] > facts["_t"]))
     )
-    carried = versions.unionByName(facts).withColumn("_cur", F.last("_v", ignorenulls=True).over(w))
-    rows = carried.where(F.col("_kind") == 1)
-    valid = F.col("_cur").isNotNull() & (
-        F.col("_cur.effective_to").isNull() | (F.col("_cur.effective_to") > F.col("_t"))
-    )
-    v = F.when(valid, F.col("_cur"))
-    return rows.select(
-        "transaction_id", KEY, "patient_id", "service_date",
-        v["version_effective_from"].alias("version_effective_from"),
-        v["first_name"].alias("first_name"), v["last_name"].alias("last_name"),
-        v["address"].alias("address"), v["phone_number"].alias("phone_number"),
-        v["is_current_version"].alias("is_current_version"),
+    joined = facts.join(versions, cond, "left")
+    return joined.select(
+        "transaction_id", KEY, "patient_id", "service_date", "version_effective_from", "first_name",
+        "last_name", "address", "phone_number", "is_current_version",
     )
 
 
+# Open versions are listed up to this year; later service dates share its bucket.
+YEAR_BUCKET_LIMIT = 2100
+
+
 def patient_history_as_of(spark: SparkSession, root: str) -> DataFrame:
     s = SilverTables(spark, root)
     return build_patient_history_as_of(s.transactions, s.patients)

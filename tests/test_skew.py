@@ -56,3 +56,37 @@ def test_hot_link_key_components(spark):
     counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     assert counts["000000"] == 2 * N // 3
     assert len(counts) == 1 + N // 3
+
+
+def test_hot_patient_running_balance_matches_one_window(spark):
+    from pyspark.sql import Window
+
+    from carelake import schemas
+    from carelake.plans import reports
+
+    base = spark.range(N).select(
+        F.format_string("T%06d", "id").alias("transaction_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("P%d", F.col("id") % 500))
+        .alias("patient_id"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 40).cast("int")).alias("service_date"),
+        ((F.col("id") % 1000) / 10.0).alias("amount"),
+        F.when(F.col("id") % 4 == 0, F.lit(None)).otherwise((F.col("id") % 100) / 10.0).alias("paid_amount"),
+    )
+    t = base
+    for f in schemas.SILVER_TRANSACTIONS.fields:
+        if f.name not in t.columns:
+            value = F.lit(False) if f.name == "_is_quarantined" else (
+                F.lit("hospital_a") if f.name == "_source_system" else F.lit(None))
+            t = t.withColumn(f.name, value.cast(f.dataType))
+    got = reports.build_patient_running_balance(t)
+    w = Window.partitionBy("patient_id").orderBy("service_date", "transaction_id")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = base.select(
+        "transaction_id", F.row_number().over(w).alias("seq"),
+        F.sum(F.col("amount").cast("decimal(18,6)")).over(upto).cast("double").alias("cumulative_billed"),
+        F.sum(F.coalesce("paid_amount", F.lit(0.0)).cast("decimal(18,6)")).over(upto).cast("double")
+        .alias("cumulative_paid"),
+    )
+    cols = ["transaction_id", "seq", "cumulative_billed", "cumulative_paid"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert got.count() == N
