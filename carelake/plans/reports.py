@@ -388,28 +388,35 @@ def patient_history_as_of(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- claims
 
 def build_claim_status_timeline(bronze: DataFrame) -> DataFrame:
-    """Status sequence of each claim across file revisions."""
+    """Status sequence of each claim across file revisions.
+
+    Revisions are first counted per (claim, day, trimmed status), so the
+    sequencing window sees one row per distinct day and status however many
+    copies a claim has; equal neighbours would merge anyway.
+    """
+    key = [KEY, "claimid"]
     rows = bronze.where(F.col("claimid").isNotNull()).select(
-        KEY, "claimid", iso_date("modifieddate").alias("_day"), F.trim("claimstatus").alias("_status")
-    )
-    w = Window.partitionBy(KEY, "claimid").orderBy(F.col("_day").asc_nulls_last(), F.col("_status").asc_nulls_last())
-    rows = rows.withColumn("_seq", F.row_number().over(w))
-    non_null = Window.partitionBy(KEY, "claimid", F.col("_status").isNull()).orderBy("_seq")
-    rows = rows.withColumn("_prev_status", F.lag("_status").over(non_null))
+        *key, iso_date("modifieddate").alias("_day"), F.trim("claimstatus").alias("_status"))
+    steps = rows.groupBy(*key, "_day", "_status").agg(F.count(F.lit(1)).alias("_rows"))
+    order = [F.col("_day").asc_nulls_last(), F.col("_status").asc_nulls_last()]
+    steps = steps.withColumn("_seq", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    non_null = Window.partitionBy(*key, F.col("_status").isNull()).orderBy("_seq")
+    steps = steps.withColumn("_prev_status", F.lag("_status").over(non_null))
     keep = F.col("_status").isNotNull() & (
         F.col("_prev_status").isNull() | (F.col("_prev_status") != F.col("_status"))
     )
-    out = rows.groupBy(KEY, "claimid").agg(
+    out = steps.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.when(keep, F.struct("_seq", "_status")))).alias("_seqs"),
-        F.count(F.lit(1)).alias("revisions"),
+        F.sum("_rows").alias("revisions"),
         F.min("_day").alias("first_modified"),
         F.max("_day").alias("last_modified"),
         F.max_by("_status", "_seq").alias("final_status"),
     )
     decided = F.coalesce(F.lower("final_status").isin("approved", "denied"), F.lit(False))
     return out.select(
-        "claimid", KEY, F.transform("_seqs", lambda s: s["_status"]).alias("statuses"), "revisions",
-        "first_modified", "last_modified", "final_status", decided.alias("decided"),
+        "claimid", KEY, F.transform("_seqs", lambda s: s["_status"]).alias("statuses"),
+        F.col("revisions").cast("bigint"), "first_modified", "last_modified", "final_status",
+        decided.alias("decided"),
         F.datediff("last_modified", "first_modified").cast("int").alias("days_to_final"),
     )
 
