@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import col
-from carelake.schemas import SOURCES, SourceSystem
+from carelake.schemas import DEFAULT_FILE_SOURCE, SOURCES, SourceSystem
 
 
 def by_source(source: str | Column, value: Callable[[SourceSystem], Column | str]) -> Column:
@@ -63,8 +63,6 @@ def patient_key_by_marker(raw: str | Column) -> Column:
 def source_from_path(path: str | Column) -> Column:
     """Hospital of a claim file from its path; unmatched paths fall to the
     default hospital."""
-    from carelake.schemas import DEFAULT_FILE_SOURCE
-
     p = col(path)
     expr = None
     for s in SOURCES:

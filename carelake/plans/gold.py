@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import exact_sum, report_month, safe_divide
 from carelake.operators.lookup import lookup
 from carelake.plans import silver
-from carelake.sources.tables import read_raw
 
 KEY = "_source_system"
 

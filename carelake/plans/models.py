@@ -17,7 +17,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import report_month
 from carelake.plans import silver
 from carelake.plans.gold import SilverTables, clean
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake import schemas
-from carelake.functions.columns import epoch_ms_to_date, exact_sum, iso_date
+from carelake.functions.columns import epoch_ms_to_date, iso_date
 from carelake.functions.sources import source_from_path
 from carelake.plans import silver
 from carelake.plans.bronze import build_bronze_claims

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from carelake import schemas
 from carelake.functions.registry import FOUND
 from carelake.plans.registry import build_registry_response_flatten
-from carelake.streaming.common import BATCH, create_table, file_stream, read_table, run_to_completion, start, write_batch
+from carelake.streaming.common import BATCH, create_table, file_stream, read_table, run_to_completion, write_batch
 
 LATEST_SCHEMA = schemas._struct(
     "npi bigint, latest_response_id bigint, latest_fetched_at timestamp, latest_outcome string, "
