@@ -83,12 +83,14 @@ class TableStore:
         df = self.spark.read.schema(with_run).parquet(f"{self.root}/{table}")
         return df.where(F.col(RUN).isin(*runs) if runs else F.lit(False)).drop(RUN)
 
-    def write_version(self, table: str, df: DataFrame, run_id: str) -> DataFrame:
+    def write_version(self, table: str, df: DataFrame, run_id: str) -> tuple[DataFrame, int]:
+        """Write a new version of a recomputed table; returns it read back
+        and the number of rows written."""
         folder = f"version={run_id}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{folder}"
         rows = overwrite_table(df, path)
         self._commit(table, run_id, folder, "version", rows)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), rows
 
     def append_rows(self, table: str, df: DataFrame, run_id: str) -> int:
         """Write a run's new rows into its own partition, replacing any
