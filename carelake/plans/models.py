@@ -14,7 +14,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.plans import silver
@@ -127,18 +127,51 @@ def payment_delay_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecast
 
-def build_monthly_revenue_forecast(t: DataFrame, horizon: int = 3, min_history: int = 3) -> DataFrame:
-    """Next ``horizon`` months of collected revenue per department and
-    hospital, from a least-squares trend over its monthly history.
+FORECAST_METHODS = ("linear_trend", "recent_mean", "mean")
+
+
+def _fit(series: DataFrame, keys: list[str], recent: int) -> DataFrame:
+    """Per series: trend coefficients, overall mean and mean of the last
+    ``recent`` points, from rows (keys, _x, _rev) -- one aggregate row each."""
+    last_x = F.max("_x").over(Window.partitionBy(*keys))
+    marked = series.withColumn("_recent", F.col("_x") > last_x - recent)
+    return marked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("_x").alias("_last_x"),
+        F.avg("_rev").alias("_mean"),
+        F.avg(F.when(F.col("_recent"), F.col("_rev"))).alias("_recent_mean"),
+        F.regr_slope("_rev", "_x").alias("_slope"),
+        F.regr_intercept("_rev", "_x").alias("_intercept"),
+    )
+
+
+def _predict(method: str, x) -> "F.Column":
+    if method == "linear_trend":
+        return F.coalesce(F.col("_intercept") + F.col("_slope") * x, F.col("_mean"))
+    if method == "recent_mean":
+        return F.col("_recent_mean")
+    return F.col("_mean")
 
-    The trend is fitted with the ``regr_slope``/``regr_intercept`` aggregates,
-    one aggregate row per series; months without revenue count as zero
-    between a series' first and last month. Series with fewer than
-    ``min_history`` months are forecast flat at their mean.
+
+def build_monthly_revenue_forecast(t: DataFrame, horizon: int = 3, min_history: int = 6,
+                                   recent: int = 6) -> DataFrame:
+    """Next ``horizon`` months of collected revenue per department and
+    hospital.
+
+    Each series is the monthly sum of paid amounts from its first month to
+    the latest month of the data, months without revenue counting as zero.
+    Three methods compete: a least-squares trend (``regr_slope`` and
+    ``regr_intercept``), the mean of the last ``recent`` months and the
+    overall mean. Each is fitted without the series' last ``horizon`` months
+    and scored on them (mean absolute error); the best method per series is
+    refitted on the whole history to forecast. Series too short for a
+    back-test use the overall mean. Every step is an aggregate with one row
+    per series.
     """
+    keys = ["dept_id", KEY]
     monthly = (
         clean(t).withColumn("_month", F.trunc("service_date", "month"))
-        .groupBy("dept_id", KEY, "_month")
+        .groupBy(*keys, "_month")
         .agg(F.sum(F.coalesce(F.col("paid_amount"), F.lit(0.0)).cast("decimal(18,6)")).cast("double").alias("_rev"))
     )
     # The forecast origin is one date: the latest month with revenue.
@@ -146,31 +179,49 @@ def build_monthly_revenue_forecast(t: DataFrame, horizon: int = 3, min_history:
     if last is None:
         return t.sparkSession.createDataFrame(
             [], "dept_id string, _source_system string, forecast_month string, forecast_revenue double, "
-                "history_months bigint, method string")
-    bounds = monthly.groupBy("dept_id", KEY).agg(F.min("_month").alias("_first")).withColumn("_last", F.lit(last))
-    series_months = bounds.withColumn(
-        "_month", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH")))
+                "history_months bigint, method string, backtest_mae double")
+    bounds = monthly.groupBy(*keys).agg(F.min("_month").alias("_first")).withColumn("_last", F.lit(last))
+    filled = (
+        bounds.withColumn("_month", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))))
+        .join(monthly, [*keys, "_month"], "left")
+        .withColumn("_rev", F.coalesce("_rev", F.lit(0.0)))
+        .withColumn("_x", F.months_between("_month", "_first").cast("double"))
     )
-    filled = series_months.join(monthly, ["dept_id", KEY, "_month"], "left").withColumn(
-        "_rev", F.coalesce("_rev", F.lit(0.0))
-    ).withColumn("_x", F.months_between("_month", "_first").cast("double"))
-    fit = filled.groupBy("dept_id", KEY, "_first", "_last").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.avg("_rev").alias("_mean"),
-        F.regr_slope("_rev", "_x").alias("_slope"),
-        F.regr_intercept("_rev", "_x").alias("_intercept"),
+
+    # back-test: fit without the last `horizon` months, score on them
+    cut = F.max("_x").over(Window.partitionBy(*keys)) - horizon
+    split = filled.withColumn("_train", F.col("_x") <= cut)
+    train_fit = _fit(split.where("_train").select(*keys, "_x", "_rev"), keys, recent)
+    holdout = split.where(~F.col("_train")).join(train_fit, keys)
+    errors = holdout.groupBy(*keys).agg(
+        *[F.avg(F.abs(F.col("_rev") - _predict(m, F.col("_x")))).alias(f"_err_{m}") for m in FORECAST_METHODS],
+        F.max("_n").alias("_train_n"),
     )
-    ahead = fit.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    month = F.add_months("_last", F.col("_step"))
-    x = F.months_between(month, "_first")
-    trend = F.col("_intercept") + F.col("_slope") * x
-    use_trend = (F.col("history_months") >= min_history) & F.col("_slope").isNotNull()
-    value = F.when(use_trend, trend).otherwise(F.col("_mean"))
+    best = F.lit("mean")
+    best_err = F.col("_err_mean")
+    for m in ("recent_mean", "linear_trend"):
+        better = F.col(f"_err_{m}") < best_err
+        best = F.when(better, F.lit(m)).otherwise(best)
+        best_err = F.when(better, F.col(f"_err_{m}")).otherwise(best_err)
+    choice = errors.select(
+        *keys,
+        F.when(F.col("_train_n") >= min_history, best).otherwise(F.lit("mean")).alias("method"),
+        F.when(F.col("_train_n") >= min_history, best_err).otherwise(F.col("_err_mean")).alias("backtest_mae"),
+    )
+
+    full_fit = _fit(filled.select(*keys, "_x", "_rev"), keys, recent).join(choice, keys, "left")
+    full_fit = full_fit.withColumn("method", F.coalesce("method", F.lit("mean")))
+    ahead = full_fit.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    x = F.col("_last_x") + F.col("_step")
+    value = F.when(F.col("method") == "linear_trend", _predict("linear_trend", x)).when(
+        F.col("method") == "recent_mean", _predict("recent_mean", x)).otherwise(_predict("mean", x))
     return ahead.select(
-        "dept_id", KEY, F.date_format(month, "yyyy-MM").alias("forecast_month"),
+        *keys,
+        F.date_format(F.add_months(F.lit(last), F.col("_step")), "yyyy-MM").alias("forecast_month"),
         F.greatest(value, F.lit(0.0)).alias("forecast_revenue"),
-        "history_months",
-        F.when(use_trend, F.lit("linear_trend")).otherwise(F.lit("mean")).alias("method"),
+        F.col("_n").alias("history_months"),
+        "method",
+        "backtest_mae",
     )
 
 

@@ -32,3 +32,5 @@ def test_forecast_covers_every_series(spark, sf001):
         "dept_id", "_source_system").distinct().count()
     assert f.count() == 3 * series
     assert f.where("forecast_revenue < 0").count() == 0
+    assert {r.method for r in f.collect()} <= set(models.FORECAST_METHODS)
+    assert f.where("backtest_mae < 0").count() == 0
