@@ -22,6 +22,7 @@ def test_epoch_ms_dates_ignore_session_zone(spark):
 
 
 def test_null_ssn_hashes_as_empty_string(spark):
+    # "900-12-3456" is a made-up number in a range never issued as an SSN.
     df = spark.createDataFrame([(None,), ("900-12-3456",)], "ssn string")
     got = [r.h for r in df.select(mask_ssn("ssn").alias("h")).collect()]
     assert got[0] == EMPTY_SHA256
