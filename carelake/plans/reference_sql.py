@@ -41,14 +41,22 @@ def available() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The self-contained SQL statement of job ``name``."""
-    deps: list[str] = []
-    _closure(name, deps)
-    body = _body(_read(name))
+def compose(deps: list[str], body: str) -> str:
+    """``body`` with the named statements prepended as common table
+    expressions (keeping a leading ``WITH RECURSIVE``)."""
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(_read(d))}\n)" for d in deps)
-    if body.upper().startswith("WITH "):
+    upper = body.upper()
+    if upper.startswith("WITH RECURSIVE "):
+        return f"WITH RECURSIVE {ctes},\n{body[len('WITH RECURSIVE '):]}"
+    if upper.startswith("WITH "):
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The self-contained SQL statement of job ``name``."""
+    deps: list[str] = []
+    _closure(name, deps)
+    return compose(deps, _body(_read(name)))
