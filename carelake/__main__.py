@@ -1,4 +1,4 @@
-"""Command line: run the daily pipeline, or one job and save its result.
+"""Command line: run the daily load, or one job and save its result.
 
     python -m carelake daily --root /data/landing --out /data/lake --date 2024-12-31
     python -m carelake job provider_department_charge --root /data/landing --out /data/marts/pdc
@@ -11,12 +11,12 @@ import argparse
 import sys
 
 from carelake.plans import (
-    approximate, bronze, gold, ingest, matching, models, pipeline, quality, registry, reports, silver,
+    approximate, bronze, gold, ingest, matching, models, quality, registry, reports, runs, silver,
 )
 from carelake.session import build_session
 from carelake.sources import control
 
-MODULES = (bronze, silver, gold, registry, quality, reports, matching, models, approximate, ingest, pipeline, control)
+MODULES = (bronze, silver, gold, registry, quality, reports, matching, models, approximate, ingest, runs, control)
 
 
 def jobs() -> dict:
@@ -53,7 +53,7 @@ def main(argv=None) -> int:
         return 0
     spark = build_session()
     if args.command == "daily":
-        pipeline.daily_run(spark, args.root, args.out, args.date).show(100, truncate=False)
+        runs.daily_run(spark, args.root, args.out, args.date).show(100, truncate=False)
         return 0
     registry_of_jobs = jobs()
     if args.name not in registry_of_jobs:

@@ -143,7 +143,7 @@ def write_audit(spark: SparkSession, rows: list, audit_path: str) -> int:
 
 
 def landing_root_of(out: str) -> tuple[str, str, str]:
-    return f"{out}/landing", f"{out}/control/audit_log", f"{out}/control/pipeline_log"
+    return f"{out}/landing", f"{out}/control/audit_log", f"{out}/control/run_log"
 
 
 def _run(spark: SparkSession, root: str):

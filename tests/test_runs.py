@@ -7,13 +7,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from carelake import schemas
-from carelake.plans import pipeline, quality, silver
+from carelake.plans import quality, runs, silver
 from carelake.sinks.store import TableStore
 
 
 def _state(spark, out):
     store = TableStore(spark, f"{out}/silver")
-    tx = store.read_appended("transactions", pipeline._stamped(schemas.SILVER_TRANSACTIONS))
+    tx = store.read_appended("transactions", runs._stamped(schemas.SILVER_TRANSACTIONS))
     providers = store.read_latest("providers", schemas.SILVER_PROVIDERS)
     patients = store.read_latest("patients", schemas.SILVER_PATIENTS)
     return tx, providers, patients
@@ -21,13 +21,13 @@ def _state(spark, out):
 
 def test_consecutive_days_and_a_repeated_day(spark, sf001):
     out = tempfile.mkdtemp(prefix="daily-")
-    pipeline.daily_run(spark, sf001, out, "2024-12-30")
-    pipeline.daily_run(spark, sf001, out, "2024-12-31")
+    runs.daily_run(spark, sf001, out, "2024-12-30")
+    runs.daily_run(spark, sf001, out, "2024-12-31")
     tx, providers, patients = _state(spark, out)
     counts = (tx.count(), providers.count(), patients.count())
     assert tx.groupBy("transaction_id", "_source_system").count().where("count > 1").count() == 0
     assert quality.build_scd2_history_check(providers, patients).count() == 0
-    summary = pipeline.daily_run(spark, sf001, out, "2024-12-31")
+    summary = runs.daily_run(spark, sf001, out, "2024-12-31")
     tx, providers, patients = _state(spark, out)
     assert (tx.count(), providers.count(), patients.count()) == counts
     stages = {r.stage for r in summary.collect()}
@@ -35,13 +35,13 @@ def test_consecutive_days_and_a_repeated_day(spark, sf001):
 
 
 def test_resume_equals_uninterrupted_load(spark, sf001):
-    resumed = pipeline.resume_after_failed_run(spark, sf001)
-    direct = silver.silver_transactions(spark, sf001).select(*pipeline.TRANSACTION_RESULT)
+    resumed = runs.resume_after_failed_run(spark, sf001)
+    direct = silver.silver_transactions(spark, sf001).select(*runs.TRANSACTION_RESULT)
     assert resumed.exceptAll(direct).count() == 0 and direct.exceptAll(resumed).count() == 0
 
 
 def test_replay_changes_nothing(spark, sf001):
-    assert pipeline.replay_idempotence(spark, sf001).count() == 0
+    assert runs.replay_idempotence(spark, sf001).count() == 0
 
 
 def test_stopped_run_is_extracted_again(spark, sf001):
@@ -51,9 +51,9 @@ def test_stopped_run_is_extracted_again(spark, sf001):
     state = tempfile.mkdtemp(prefix="resume-")
     import datetime as dt
 
-    pipeline.load_transactions_run(spark, raw, state, dt.date(2023, 1, 1), stop_before_silver=True)
+    runs.load_transactions_run(spark, raw, state, dt.date(2023, 1, 1), stop_before_silver=True)
     audit = f"{state}/audit_log"
-    assert pipeline._read_or_empty(spark, audit, schemas.AUDIT_LOG).count() == 0
-    appended = pipeline.load_transactions_run(spark, raw, state, dt.date(2023, 1, 1))
+    assert runs._read_or_empty(spark, audit, schemas.AUDIT_LOG).count() == 0
+    appended = runs.load_transactions_run(spark, raw, state, dt.date(2023, 1, 1))
     expected = raw.where(F.col("landing_date") <= F.lit(dt.date(2023, 1, 1)))
     assert appended == silver.build_silver_transactions(expected).count()
