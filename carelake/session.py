@@ -25,8 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     The cluster names it in ``spark.checkpoint.dir``. Only when that setting is
-    absent (a local session, a test) a private folder is created and registered
-    as the checkpoint directory, so ``DataFrame.checkpoint`` works either way.
+    absent in a local session (a test, a notebook) a private folder is created
+    and registered as the checkpoint directory, so ``DataFrame.checkpoint``
+    works either way. A cluster session without the setting is refused: a
+    folder on the driver's disk is invisible to executors and lost with them.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -35,6 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="carelake-")
     spark.sparkContext.setCheckpointDir(local)
     return local
