@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from carelake.operators.lookup import broadcast_if_small
 from carelake.plans import gold, quality, reports, silver
 from carelake.sources import control
 from helpers import plan_text
@@ -36,6 +37,19 @@ def test_fixed_size_dimensions_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+def test_broadcast_only_within_the_row_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(100).withColumnRenamed("id", "k")
+        dim = spark.range(10).withColumnRenamed("id", "k")
+        small = plan_text(facts.join(broadcast_if_small(dim, 10), "k"), "simple")
+        large = plan_text(facts.join(broadcast_if_small(dim, 9), "k"), "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small
+    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
 def test_top_one_per_key_is_limited_before_the_shuffle(spark, sf001):
     plan = plan_text(silver.silver_transactions(spark, sf001), "simple")
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
