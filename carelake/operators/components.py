@@ -1,13 +1,12 @@
-"""Connected components over shared keys, without pairing rows.
-
-Rows that share any link key belong to one component. Instead of emitting
-every pair of rows that share a key (quadratic in the size of a popular key),
-the graph is kept bipartite -- rows on one side, link keys on the other -- and
-the smallest label is propagated through it: each key takes the minimum label
-of its rows, then each row the minimum label of its keys. Both steps are
-partial-plus-final aggregations, so a key shared by a third of all rows is
-reduced map-side. Each round is checkpointed to the shared folder to cut the
-lineage; the loop stops when no label changes.
+"""Connected components by alternating star joins.
+
+Each round points every node's larger neighbours at the smallest node in its
+neighbourhood, then does the same for the smaller ones, until every component is
+a star around its smallest node. The number of rounds grows with the logarithm of
+a component's size, not with the length of its chains. Each step is a minimum
+per node, summed up before the shuffle, and a join, so a node with very many
+neighbours does not meet in one task. Rounds are checkpointed to the shared
+folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -18,34 +17,62 @@ from pyspark.sql import functions as F
 from carelake.session import shared_dir
 
 
-def min_label_components(
-    nodes: DataFrame,
-    links: DataFrame,
-    node: str = "node",
-    label: str = "label",
-    max_rounds: int = 100,
-) -> DataFrame:
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Columns node and component (its smallest node) for all nodes of ``links``.
+
+    ``links`` has a row for each link between nodes ``a`` and ``b``; nulls link
+    nothing, and a node linked to itself alone is a component.
+    """
+    shared_dir(links.sparkSession)
+    links = links.select(F.col(a).alias("_a"), F.col(b).alias("_b")).where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    nodes = links.select("_a").union(links.select("_b")).distinct()
+    stars = links.select(F.greatest("_a", "_b").alias("_high"), F.least("_a", "_b").alias("_low"))
+    stars = stars.where("_high <> _low").distinct().checkpoint()
+    state = _fingerprint(stars)
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        before, state = state, _fingerprint(stars)
+        if state == before:
+            break
+    found = nodes.join(stars, F.col("_a") == F.col("_high"), "left")
+    return found.select(F.col("_a").alias("node"), F.coalesce("_low", "_a").alias("component"))
+
+
+def _fingerprint(stars: DataFrame) -> tuple:
+    hashed = F.sum(F.xxhash64("_high", "_low").cast("decimal(20,0)"))
+    return tuple(stars.agg(F.count("*"), hashed).first())
+
+
+def _large_star(stars: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    around = stars.select(F.col("_high").alias("_node"), F.col("_low").alias("_next"))
+    around = around.union(stars.select(F.col("_low").alias("_node"), F.col("_high").alias("_next")))
+    least = around.groupBy("_node").agg(F.min("_next").alias("_least"))
+    larger = around.where("_next > _node").join(least, "_node")
+    return larger.select(F.col("_next").alias("_high"), F.least("_least", "_node").alias("_low")).distinct()
+
+
+def _small_star(stars: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = stars.groupBy("_high").agg(F.min("_low").alias("_least"))
+    smaller = stars.join(least, "_high").where("_low <> _least")
+    moved = smaller.select(F.col("_low").alias("_high"), F.col("_least").alias("_low"))
+    return moved.union(least.select("_high", F.col("_least").alias("_low"))).distinct()
+
+
+def min_label_components(nodes: DataFrame, links: DataFrame, node: str = "node", label: str = "label") -> DataFrame:
     """Component label of every node: the smallest ``label`` in its component.
 
     ``nodes`` has columns (node, label); ``links`` has (node, link_key) with
-    one row per key a node carries. Nodes without links keep their own label.
+    one row per key a node carries: nodes with a common key are connected. Nodes
+    without links keep their own label.
     """
-    shared_dir(nodes.sparkSession)
-    edges = links.select(F.col(node).alias("_node"), F.col("link_key").alias("_key")).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select(F.col(node).alias("_node"), F.col(label).alias("_label")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "_node").groupBy("_key").agg(F.min("_label").alias("_key_label"))
-        proposed = edges.join(key_labels, "_key").groupBy("_node").agg(F.min("_key_label").alias("_proposed"))
-        updated = labels.join(proposed, "_node", "left").select(
-            "_node",
-            F.least(F.col("_label"), F.coalesce(F.col("_proposed"), F.col("_label"))).alias("_label"),
-            (F.col("_proposed") < F.col("_label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias(label))
+    carried = links.select(F.col(node).alias("_node"), "link_key").where(F.col("link_key").isNotNull())
+    first = carried.groupBy("link_key").agg(F.min("_node").alias("_first"))
+    found = connected_components(carried.join(first, "link_key"), "_node", "_first")
+    placed = nodes.select(F.col(node).alias("_node"), F.col(label).alias("_label")).join(
+        found.withColumnRenamed("node", "_member"), F.col("_node") == F.col("_member"), "left"
+    )
+    placed = placed.select("_node", "_label", F.coalesce("component", "_node").alias("_component"))
+    labels = placed.groupBy("_component").agg(F.min("_label").alias("_least"))
+    return placed.join(labels, "_component").select(F.col("_node").alias(node), F.col("_least").alias(label))
