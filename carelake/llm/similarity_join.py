@@ -122,13 +122,13 @@ def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _compare(sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> np.ndarray:
-    """Which pairs are similar; of two blocks, only pairs across them."""
+def _compare(sets: list[np.ndarray], blocks: np.ndarray, across: bool, similarity: float) -> np.ndarray:
+    """Which pairs are similar; with ``across``, only pairs from different blocks."""
     shared = _intersections(sets)
     sizes = np.array([len(s) for s in sets])
     similar = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-3
     np.fill_diagonal(similar, False)
-    return similar & (blocks[:, None] != blocks) if blocks.min() != blocks.max() else similar
+    return similar & (blocks[:, None] != blocks) if across else similar
 
 
 def exact_links(documents: DataFrame, families: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
@@ -178,8 +178,9 @@ def exact_links(documents: DataFrame, families: DataFrame, similarity: float = 0
         ids, copies, block = (unit[c].to_numpy() for c in ("doc_id", "copies", "block"))
         binary, rows = unit["shingles"], []
         for own in np.split(order, changes):
+            own = own[np.unique(ids[own], return_index=True)[1]]
             sets = [np.frombuffer(binary[int(i)].as_py(), dtype=np.uint64) for i in own]
-            similar = _compare(sets, block[own], similarity)
+            similar = _compare(sets, block[own], low[own[0]] != high[own[0]], similarity)
             root = ids[own].copy()
             while True:
                 least = np.minimum(root, np.where(similar, root, np.iinfo(np.int64).max).min(1))
