@@ -4,9 +4,10 @@ The join follows chosen paths. Every set has a MinHash signature, in which two
 sets agree at a random place with the probability of their similarity. Sets are
 split by their values at several chosen places, so that similar sets stay
 together on at least one path. Within each bucket all members are compared with
-one of them, the centre; very close ones are done, the others are split again
-by further places. Unlike sets part within a few levels, while a large bucket of
-near copies ends at once, so no bucket is ever paired out.
+one of them, the centre. A bucket without strangers to the centre is done; else
+all but its close relatives are split again by further places. Unlike sets part
+within a few levels, while a large bucket of near copies ends at once, so no
+bucket is ever paired out.
 
 Sets that this links form families. Within a family, all pairs are compared
 exactly, block by block, which gives every link and nothing else.
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.text import hashed_words, mix64, shingles
@@ -65,13 +66,11 @@ def sketch_documents(documents: DataFrame, size: int = 5) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, digest binary, signature array<int>")
 
 
-def _paths(members: DataFrame, places: int) -> DataFrame:
-    """Split the members of each path by their values at ``places`` places chosen for it."""
+def _onward(places: Column) -> Column:
+    """The paths that a set takes from ``path`` by its values at ``places`` places chosen for it."""
     at = lambda i: F.pmod(F.xxhash64("path", i), F.lit(PLACES)).cast("int")
-    onward = F.transform(
-        F.sequence(F.lit(1), F.lit(places)), lambda i: F.xxhash64("path", i, F.get("signature", at(i)))
-    )
-    return members.select("set", F.explode(F.array_distinct(onward)).alias("path"))
+    values = F.transform(F.sequence(F.lit(1), places), lambda i: F.xxhash64("path", i, F.get("signature", at(i))))
+    return F.explode(F.array_distinct(values)).alias("path")
 
 
 def related_sets(sets: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
@@ -81,27 +80,29 @@ def related_sets(sets: DataFrame, similarity: float = 0.8, recall: float = 0.999
     many places as it takes for a similar pair to share one with probability
     ``recall``.
     """
-    signatures = sets.select("set", "signature")
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
-    paths = _paths(signatures.withColumn("path", F.lit(0).cast("long")), repeats)
+    paths = sets.withColumn("path", F.lit(0).cast("long")).select("set", _onward(F.lit(repeats)))
+    shared = paths.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
+    members = paths.join(shared, "path").join(sets.select("set", "signature"), "set").select("path", "set", "signature")
     links = None
     while True:
-        centres = paths.groupBy("path").agg(
-            F.count("*").alias("members"), F.min(F.struct(F.xxhash64("path", "set"), "set"))["set"].alias("centre")
-        )
-        members = paths.join(centres.where("members > 1").drop("members"), "path").where("set <> centre")
-        members = members.join(signatures, "set").join(
-            signatures.select(F.col("set").alias("centre"), F.col("signature").alias("of_centre")), "centre"
+        centres = members.groupBy("path").agg(
+            F.count("*").alias("members"), F.min(F.struct(F.xxhash64("path", "set"), "set", "signature")).alias("centre")
         )
-        equal = F.zip_with("signature", "of_centre", lambda x, y: (x == y).cast("int"))
+        others = members.join(centres.where("members > 1"), "path").where("set <> centre.set")
+        equal = F.zip_with("signature", "centre.signature", lambda x, y: (x == y).cast("int"))
         agreeing = F.aggregate(equal, F.lit(0), lambda total, x: total + x) / PLACES
-        level = members.select("path", "set", "centre", "signature", agreeing.alias("agreeing")).checkpoint()
-        found = level.where(F.col("agreeing") >= RELATED).select(F.col("set").alias("a"), F.col("centre").alias("b"))
+        level = others.select("path", "set", "signature", F.col("centre.set").alias("b"), agreeing.alias("agreeing"))
+        level = level.checkpoint()
+        found = level.where(F.col("agreeing") >= RELATED).select(F.col("set").alias("a"), "b")
         links = found if links is None else links.union(found)
-        further = level.where(F.col("agreeing") < CLOSE)
-        if further.isEmpty():
+        strangers = level.where(F.col("agreeing") < RELATED).select("path").distinct()
+        if strangers.isEmpty():
             return links.distinct()
-        paths = _paths(further, 2)
+        # Only strangers to the centre may miss a link, and so may what is similar to them.
+        further = level.where(F.col("agreeing") < CLOSE).join(strangers, "path", "left_semi")
+        places = F.when(F.col("agreeing") < RELATED, 2).otherwise(1)
+        members = further.select("set", "signature", _onward(places))
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
