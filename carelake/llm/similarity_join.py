@@ -3,11 +3,10 @@
 The join follows chosen paths. Every set has a MinHash signature, in which two
 sets agree at a random place with the probability of their similarity. Sets are
 split by their values at several chosen places, so that similar sets stay
-together on at least one path. Within each bucket all members are compared with
-one of them, the centre. A bucket without strangers to the centre is done; else
-all but its close relatives are split again by further places. Unlike sets part
-within a few levels, while a large bucket of near copies ends at once, so no
-bucket is ever paired out.
+together on at least one path. The members of a small bucket are all compared by
+signature. Those of a large one are compared with one of them, the centre; unless
+all are related to it, all but its close relatives are split again by further
+places. So unlike sets part, and a large bucket of near copies is never paired out.
 
 Sets that this links form families. Within a family, all pairs are compared
 exactly, block by block, which gives every link and nothing else.
@@ -17,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,10 @@ _FACTORS = mix64(np.arange(PLACES, dtype=np.uint64), 5) | np.uint64(1)
 #: Share of agreeing places from which a member may belong to the centre's family, and from
 #: which all that is similar to it is in that family too.
 RELATED, CLOSE = 0.45, 0.75
+#: Members of a bucket that are all compared, and the share of agreeing places that links two.
+SMALL, ALIKE = 128, 0.6
+#: Sets for which there is one group of small buckets or small families.
+SETS_PER_UNIT = 500
 
 
 def _signature(found: np.ndarray) -> np.ndarray:
@@ -73,37 +77,54 @@ def _onward(places: Column) -> Column:
     return F.explode(F.array_distinct(values)).alias("path")
 
 
-def related_sets(sets: DataFrame, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
+def related_sets(sets: DataFrame, units: int, similarity: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """Links (a, b) that join all sets that may be similar, directly or through others.
 
     ``sets`` has set (a number) and signature. The first split is repeated for as
     many places as it takes for a similar pair to share one with probability
-    ``recall``.
+    ``recall``. Small buckets are dealt to ``units`` groups.
     """
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - similarity))
     paths = sets.withColumn("path", F.lit(0).cast("long")).select("set", _onward(F.lit(repeats)))
     shared = paths.groupBy("path").agg(F.count("*").alias("members")).where("members > 1")
     members = paths.join(shared, "path").join(sets.select("set", "signature"), "set").select("path", "set", "signature")
-    links = None
+    links, small = [], []
     while True:
         centres = members.groupBy("path").agg(
             F.count("*").alias("members"), F.min(F.struct(F.xxhash64("path", "set"), "set", "signature")).alias("centre")
         )
-        others = members.join(centres.where("members > 1"), "path").where("set <> centre.set")
+        found = members.join(centres.where("members > 1"), "path")
         equal = F.zip_with("signature", "centre.signature", lambda x, y: (x == y).cast("int"))
         agreeing = F.aggregate(equal, F.lit(0), lambda total, x: total + x) / PLACES
-        level = others.select("path", "set", "signature", F.col("centre.set").alias("b"), agreeing.alias("agreeing"))
+        level = found.select("path", "set", "signature", "members", F.col("centre.set").alias("b"), agreeing.alias("agreeing"))
         level = level.checkpoint()
-        found = level.where(F.col("agreeing") >= RELATED).select(F.col("set").alias("a"), "b")
-        links = found if links is None else links.union(found)
-        strangers = level.where(F.col("agreeing") < RELATED).select("path").distinct()
+        small.append(level.where(F.col("members") <= SMALL).select("path", "set", "signature"))
+        large = level.where((F.col("members") > SMALL) & (F.col("set") != F.col("b")))
+        links.append(large.where(F.col("agreeing") >= RELATED).select(F.col("set").alias("a"), "b"))
+        strangers = large.where(F.col("agreeing") < RELATED).select("path").distinct()
         if strangers.isEmpty():
-            return links.distinct()
+            break
         # Only strangers to the centre may miss a link, and so may what is similar to them.
-        further = level.where(F.col("agreeing") < CLOSE).join(strangers, "path", "left_semi")
+        further = large.where(F.col("agreeing") < CLOSE).join(strangers, "path", "left_semi")
         places = F.when(F.col("agreeing") < RELATED, 2).otherwise(1)
         members = further.select("set", "signature", _onward(places))
 
+    def compare(unit: pa.Table) -> pa.Table:
+        path, ids = unit["path"].to_numpy(), unit["set"].to_numpy()
+        values = unit["signature"].combine_chunks()
+        values = pa.concat_arrays(values.chunks) if isinstance(values, pa.ChunkedArray) else values
+        signatures = values.flatten().to_numpy().reshape(len(ids), PLACES)
+        order = np.argsort(path, kind="stable")
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        for own in np.split(order, np.flatnonzero(np.diff(path[order])) + 1):
+            agreeing = (signatures[own][:, None] == signatures[own]).mean(2)
+            found.append(ids[own][np.stack(np.nonzero(np.tril(agreeing >= ALIKE, -1)))])
+        return pa.table(list(map(pa.array, np.unique(np.concatenate(found, 1), axis=1))), names=["a", "b"])
+
+    dealt = reduce(DataFrame.union, small).withColumn("unit", F.pmod("path", F.lit(units)))
+    links.append(dealt.groupBy("unit").applyInArrow(compare, "a long, b long"))
+    return reduce(DataFrame.union, links).distinct()
+
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all pairs of a few sets."""
@@ -132,12 +153,12 @@ def _compare(sets: list[np.ndarray], blocks: np.ndarray, across: bool, similarit
     return similar & (blocks[:, None] != blocks) if across else similar
 
 
-def exact_links(documents: DataFrame, families: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
+def exact_links(documents: DataFrame, families: DataFrame, units: int, similarity: float = 0.8, size: int = 5) -> DataFrame:
     """Compare all documents within each family by their whole n-gram sets.
 
     ``families`` has doc_id, family and copies (documents with that set). A
     family is cut into blocks of about 128, and each pair of blocks is compared
-    by itself. Returns rows of doc_id, links (copies of the similar others in that
+    by itself; small families are dealt to ``units`` groups. Returns rows of doc_id, links (copies of the similar others in that
     pair of blocks) and root (the least doc_id connected to it there).
     """
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
@@ -169,7 +190,7 @@ def exact_links(documents: DataFrame, families: DataFrame, similarity: float = 0
     )
     # Small families share a group, as a call for each would cost more than its work.
     alone = F.col("blocks") > 1
-    pairs = pairs.withColumn("unit", F.when(alone, F.xxhash64("family", "low", "high")).otherwise(F.pmod("family", F.lit(997))))
+    pairs = pairs.withColumn("unit", F.when(alone, F.xxhash64("family", "low", "high")).otherwise(F.pmod(F.xxhash64("family"), F.lit(units))))
 
     def compare(unit: pa.Table) -> pa.Table:
         family = unit["family"].to_numpy()
@@ -212,11 +233,12 @@ def join_similar(documents: DataFrame, similarity: float = 0.8, size: int = 5) -
         F.min("doc_id").alias("set"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
     sets = sets.checkpoint()
-    families = connected_components(related_sets(sets, similarity)).select(
+    units = 1 + sets.count() // SETS_PER_UNIT
+    families = connected_components(related_sets(sets, units, similarity)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("family")
     )
     families = families.join(sets.select(F.col("set").alias("doc_id"), "copies"), "doc_id")
-    found = exact_links(documents, families, similarity, size).checkpoint()
+    found = exact_links(documents, families, units, similarity, size).checkpoint()
     classes = connected_components(found.where("links > 0"), "doc_id", "root")
     linked = found.groupBy("doc_id").agg(F.sum("links").alias("others"))
     by_set = (
