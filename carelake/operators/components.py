@@ -17,6 +17,16 @@ from pyspark.sql import functions as F
 from carelake.session import shared_dir
 
 
+#: Rows that one task of a round should have at least; many tiny tasks cost more than they do.
+_ROWS_PER_TASK = 20_000
+
+
+def compact_checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and read them back in no more tasks than they are worth."""
+    rows = rows.checkpoint()
+    return rows.coalesce(1 + rows.count() // _ROWS_PER_TASK)
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Columns node and component (its smallest node) for all nodes of ``links``.
 
@@ -27,10 +37,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     links = links.select(F.col(a).alias("_a"), F.col(b).alias("_b")).where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
     nodes = links.select("_a").union(links.select("_b")).distinct()
     stars = links.select(F.greatest("_a", "_b").alias("_high"), F.least("_a", "_b").alias("_low"))
-    stars = stars.where("_high <> _low").distinct().checkpoint()
+    stars = compact_checkpoint(stars.where("_high <> _low").distinct())
     state = _fingerprint(stars)
     while True:
-        stars = _small_star(_large_star(stars)).checkpoint()
+        stars = compact_checkpoint(_small_star(_large_star(stars)))
         before, state = state, _fingerprint(stars)
         if state == before:
             break
