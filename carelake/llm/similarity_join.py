@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.text import hashed_words, mix64, shingles
-from carelake.operators.components import connected_components
+from carelake.operators.components import compact_checkpoint, connected_components
 from carelake.session import shared_dir
 
 PLACES = 64
@@ -97,7 +97,7 @@ def related_sets(sets: DataFrame, units: int, similarity: float = 0.8, recall: f
         equal = F.zip_with("signature", "centre.signature", lambda x, y: (x == y).cast("int"))
         agreeing = F.aggregate(equal, F.lit(0), lambda total, x: total + x) / PLACES
         level = found.select("path", "set", "signature", "members", F.col("centre.set").alias("b"), agreeing.alias("agreeing"))
-        level = level.checkpoint()
+        level = compact_checkpoint(level)
         small.append(level.where(F.col("members") <= SMALL).select("path", "set", "signature"))
         large = level.where((F.col("members") > SMALL) & (F.col("set") != F.col("b")))
         links.append(large.where(F.col("agreeing") >= RELATED).select(F.col("set").alias("a"), "b"))
@@ -123,7 +123,7 @@ def related_sets(sets: DataFrame, units: int, similarity: float = 0.8, recall: f
 
     dealt = reduce(DataFrame.union, small).withColumn("unit", F.pmod("path", F.lit(units)))
     links.append(dealt.groupBy("unit").applyInArrow(compare, "a long, b long"))
-    return reduce(DataFrame.union, links).distinct()
+    return compact_checkpoint(reduce(DataFrame.union, links).distinct())
 
 
 def _intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -232,13 +232,13 @@ def join_similar(documents: DataFrame, similarity: float = 0.8, size: int = 5) -
     sets = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("set"), F.count("*").alias("copies"), F.first("signature").alias("signature")
     )
-    sets = sets.checkpoint()
+    sets = compact_checkpoint(sets)
     units = 1 + sets.count() // SETS_PER_UNIT
     families = connected_components(related_sets(sets, units, similarity)).select(
         F.col("node").alias("doc_id"), F.col("component").alias("family")
     )
     families = families.join(sets.select(F.col("set").alias("doc_id"), "copies"), "doc_id")
-    found = exact_links(documents, families, units, similarity, size).checkpoint()
+    found = compact_checkpoint(exact_links(documents, families, units, similarity, size))
     classes = connected_components(found.where("links > 0"), "doc_id", "root")
     linked = found.groupBy("doc_id").agg(F.sum("links").alias("others"))
     by_set = (
