@@ -38,6 +38,8 @@ WORD_CLASSES = FREQUENT // CLASS_SIZE
 CLASSES = WORD_CLASSES + ENDINGS + 1
 ROWS = 2048
 WORDS_PER_BLOCK = 1_000_000
+#: Strength of the Gaussian prior on all weights but those of no context.
+PRIOR = 5.0
 
 
 class LanguageModel(NamedTuple):
@@ -199,7 +201,9 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = 12) -> LanguageMode
     for _ in range(rounds if ends else 0):
         expected = _gradient(events, weights)
         # Scaled by the counts themselves, a step is as long for rare features as for common ones.
-        change = 0.5 * change + 0.8 * (observed - expected) / (observed + expected + 10)
+        # The prior keeps weights of contexts small that were seen a few times only.
+        slope = observed - expected - np.where(np.arange(ROWS)[:, None] > 0, PRIOR * weights, 0)
+        change = 0.5 * change + 0.8 * slope / (observed + expected + 10 + PRIOR)
         weights += change
     return LanguageModel(
         known,
@@ -258,7 +262,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     training = texts.where(~F.col("held_out")).select("text")
     counts = _count_words(training).checkpoint()
     model = train(training, counts)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     blocks = 1 + model.tokens // WORDS_PER_BLOCK
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
     dealt = dealt.repartition("block")
@@ -278,14 +282,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         words, seen = words[order], answers["n"].to_numpy()[order]
         text = block["text"].combine_chunks()
         chunks = text.chunks if isinstance(text, pa.ChunkedArray) else [text]
-        parts = [_score_texts(c, words, seen, shared.value) for c in chunks]
+        model = LanguageModel(*shared.value)
+        parts = [_score_texts(c, words, seen, model) for c in chunks]
         tokens, known, base, score = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0)] * 4
         columns = [
             block["doc_id"].cast(pa.int64()),
             block["held_out"],
             pa.array(tokens.astype(np.int64)),
             pa.array(known.astype(np.int64)),
-            pa.array(np.full(len(tokens), shared.value.tokens, dtype=np.int64)),
+            pa.array(np.full(len(tokens), model.tokens, dtype=np.int64)),
             pa.array(base),
             pa.array(score),
         ]

@@ -120,15 +120,16 @@ def grade_documents(documents: DataFrame, model: GradeModel | None, wanted: int
     if model is None:
         unknown = F.lit(None).cast("double")
         return documents.withColumns({"expected_grade": unknown, "tail_probability": unknown, "selected": F.lit(True)})
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     columns = documents.columns
     names = [*columns, "expected_grade", "tail_probability", "selected"]
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = GradeModel(*shared.value)
         for batch in batches:
             text = batch.column(columns.index("text"))
-            scores = np.array([shared.value.weights[row].sum() for row in features(text)], dtype=float)
-            reaches = shared.value.reaches(scores)
+            scores = np.array([model.weights[row].sum() for row in features(text)], dtype=float)
+            reaches = model.reaches(scores)
             tail = reaches[:, min(wanted, reaches.shape[1]) - 1]
             more = [pa.array(reaches.sum(1)), pa.array(tail), pa.array(tail >= chance)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *more], names)
