@@ -28,15 +28,22 @@ def host(url: Column) -> Column:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, site: str, text: str = "text", ratio: float = 0.05, least_pages: int = 5, most_dropped: float = 1.0
+    pages: DataFrame,
+    site: str,
+    text: str = "text",
+    ratio: float = 0.05,
+    least_pages: int = 5,
+    most_dropped: float = 1.0,
+    group: str | None = None,
 ) -> DataFrame:
     """Drop lines found on over ``ratio`` and at least ``least_pages`` of a site's pages.
 
     Lines are compared without outer spaces; blank ones stay. Pages with the same
-    text count once, so that copies do not look like boilerplate. A page that
-    would lose over ``most_dropped`` of its characters is left as it is: it is
-    a copy of others rather than a page with boilerplate. Adds lines_dropped,
-    replacing such a column; null texts stay null, and null sites are a site.
+    text count once, so that copies do not look like boilerplate; with ``group``,
+    so do pages with the same value in that column, such as near copies. A page that
+    would lose over ``most_dropped`` of its characters is left as it is. Adds
+    lines_dropped, replacing such a column; null texts stay null, and null sites
+    are a site.
 
     A site can have at most (lines per page / ratio) such lines, so the table
     joined back by site has short lists, however large the site.
@@ -48,7 +55,7 @@ def drop_boilerplate_lines(
         pages.where(F.col(text).isNotNull())
         .select(
             F.col(site).alias("_site"),
-            F.xxhash64(F.col(text)).alias("_page"),
+            F.xxhash64(F.col(group or text)).alias("_page"),
             F.explode(F.array_append(F.array_except(keys, F.array(blank)), F.lit(None).cast("long"))).alias("_line"),
         )
         .distinct()
