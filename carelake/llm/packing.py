@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.llm.running_totals import add_order, total_before
 from carelake.session import shared_dir
@@ -26,6 +27,8 @@ from carelake.session import shared_dir
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 2
+#: Parts of the training that are packed each by itself if its order is to be kept.
+PARTS = 8
 
 
 def load_encoding(tokenizers: str) -> tiktoken.Encoding:
@@ -37,12 +40,13 @@ def load_encoding(tokenizers: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def tokenize(documents: DataFrame, tokenizers: str, capacity: int = 1024) -> DataFrame:
+def tokenize(documents: DataFrame, tokenizers: str, capacity: int = 1024, keep: Sequence[str] = ()) -> DataFrame:
     """Token ids of each text and an end id, cut into pieces of at most ``capacity``.
 
     Only longer documents are cut, into full pieces; the first may be shorter.
-    Returns doc_id, piece (from 0), start (the document's ids before it), length
-    and ids (little-endian unsigned 32-bit). A null text is empty: one end id.
+    Returns doc_id, piece (from 0), start (the document's ids before it), length,
+    ids (little-endian unsigned 32-bit) and the document's columns in ``keep``. A
+    null text is empty: one end id.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,17 +57,21 @@ def tokenize(documents: DataFrame, tokenizers: str, capacity: int = 1024) -> Dat
 
     def pieces(encoding: tiktoken.Encoding, batch: pa.RecordBatch) -> pa.RecordBatch:
         rows: list[tuple] = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"].to_pylist(), strict=True):
+        sources: list[int] = []
+        for row, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"].to_pylist(), strict=True)):
             ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_ID).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             rows += [(doc_id.as_py(), n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            sources += [row] * (len(cuts) - 1)
         columns = list(zip(*rows)) or [[]] * 5
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        kept = [batch[name].take(pa.array(sources, pa.int64())) for name in keep]
+        return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types)), *kept], [*names, *keep])
 
     names = ["doc_id", "piece", "start", "length", "ids"]
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return documents.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(encode, schema)
+    schema = StructType.fromDDL("doc_id long, piece int, start long, length long, ids binary")
+    schema = StructType([*schema.fields, *documents.select(*keep).schema.fields])
+    return documents.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(encode, schema)
 
 
 def fitted_patterns(counts: np.ndarray, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +153,15 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], in
     return [group for same_room in groups.values() for group in same_room]
 
 
+def _spread(plan: list[tuple[tuple[int, ...], int]], slices: int = 64) -> list[tuple[tuple[int, ...], int]]:
+    """The same plan in slices that each have an even part of every pattern's sequences."""
+    many = np.array([n for _, n in plan], dtype=np.int64)
+    # Rare patterns start at different places, so that they do not all fall into one slice.
+    start = np.arange(len(plan)) * 0.6180339887498949 % 1
+    bounds = [np.floor(many * (i / slices) + start).astype(np.int64) for i in range(slices)] + [many + np.floor(start).astype(np.int64)]
+    return [(plan[i][0], int(n[i])) for n in np.diff(bounds, axis=0) for i in np.flatnonzero(n)]
+
+
 def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
     """For each length: rank of the first piece, first sequence and offset of each run of places."""
     places: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
@@ -160,9 +177,29 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
     return {length: np.array(runs, dtype=np.int64) for length, runs in places.items()}
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, seed: int = 0) -> DataFrame:
+def _time_order(position: Column, *ties: str) -> Column:
+    """An order key as of ``add_order`` from a time between 0 and 1; equal times by a hash of ``ties``."""
+    time = F.least(F.floor(position * 2**40), F.lit(2**40 - 1)).cast("long")
+    return F.shiftleft(time, 23) + F.shiftrightunsigned(F.xxhash64(*ties), 41)
+
+
+def _number_by_time(placed: DataFrame, position: str) -> DataFrame:
+    """Number the sequences anew by the mean time of their tokens."""
+    mean = F.sum(F.col(position) * F.col("length")) / F.sum("length")
+    times = placed.groupBy("sequence_id").agg(mean.alias("_time")).withColumn("_all", F.lit(0))
+    times = times.withColumn("_order", _time_order(F.col("_time"), "sequence_id"))
+    numbers = total_before(times, "_all", F.lit(1), into="_number").select("sequence_id", "_number")
+    columns = [F.col("_number").alias(c) if c == "sequence_id" else F.col(c) for c in placed.columns]
+    return placed.join(numbers, "sequence_id").select(columns)
+
+
+def pack(pieces: DataFrame, capacity: int = 1024, seed: int = 0, position: str | None = None) -> DataFrame:
     """Give every piece a sequence_id and an offset in it, gapless from 0.
 
+    With ``position``, a column of times in training between 0 and 1, only pieces of
+    the same eighth of the training share a sequence, mostly of about the same time,
+    and sequences are numbered by time.
+
     ``pieces`` has doc_id, piece and length (1 to ``capacity``) and any other
     columns; columns named sequence_id or offset are replaced. The pieces are
     written once to the shared folder, as they are counted before they are
@@ -171,24 +208,37 @@ def pack(pieces: DataFrame, capacity: int = 1024, seed: int = 0) -> DataFrame:
     """
     shared_dir(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset").checkpoint()
-    counts = np.zeros(capacity + 1)
-    for row in pieces.groupBy("length").count().collect():
-        counts[row["length"]] = row["count"]
-    places = pieces.sparkSession.sparkContext.broadcast(_places(plan_sequences(counts)))
-    ranked = total_before(add_order(pieces, ["doc_id", "piece"], seed), "length", F.lit(1), into="_rank")
+    part = F.least(F.floor(F.col(position) * PARTS), F.lit(PARTS - 1)) if position else F.lit(0)
+    kind = (part * (capacity + 1) + F.col("length")).cast("long")
+    counts = np.zeros((PARTS, capacity + 1))
+    for row in pieces.groupBy(kind.alias("kind")).count().collect():
+        counts.flat[row["kind"]] = row["count"]
+    found: dict[int, np.ndarray] = {}
+    sequences = 0
+    for number, own in enumerate(counts):
+        plan = plan_sequences(own) if own.any() else []
+        for length, runs in _places(_spread(plan) if position else plan).items():
+            found[number * (capacity + 1) + length] = runs + [0, sequences, 0]
+        sequences += sum(many for _, many in plan)
+    places = pieces.sparkSession.sparkContext.broadcast(found)
+    ordered = add_order(pieces, ["doc_id", "piece"], seed)
+    if position:
+        ordered = pieces.withColumn("_order", _time_order(F.col(position), "doc_id", "piece"))
+    ranked = total_before(ordered.withColumn("_kind", kind), "_kind", F.lit(1), into="_rank")
 
     columns = pieces.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, ranks = batch["length"].to_numpy(), batch["_rank"].to_numpy()
+            kinds, ranks = batch["_kind"].to_numpy(), batch["_rank"].to_numpy()
             found = np.zeros((batch.num_rows, 2), dtype=np.int64)
-            for length in np.unique(lengths):
-                rows, runs = np.flatnonzero(lengths == length), places.value[int(length)]
+            for own in np.unique(kinds):
+                rows, runs = np.flatnonzero(kinds == own), places.value[int(own)]
                 run = runs[np.searchsorted(runs[:, 0], ranks[rows], side="right") - 1]
                 found[rows] = np.stack([run[:, 1] + ranks[rows] - run[:, 0], run[:, 2]], 1)
             kept = [batch[name] for name in columns]
             yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, found.T)], [*columns, "sequence_id", "offset"])
 
     schema = pieces.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long")).schema
-    return ranked.drop("_order").mapInArrow(place, schema)
+    placed = ranked.drop("_order").mapInArrow(place, schema)
+    return _number_by_time(placed.checkpoint(), position) if position else placed
