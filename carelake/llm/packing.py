@@ -27,17 +27,19 @@ from carelake.session import shared_dir
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 2
+#: A text that holds this has the one id for it there.
+SPECIAL = {"<|endoftext|>": 50256}
 #: Parts of the training that are packed each by itself if its order is to be kept.
 PARTS = 8
 
 
 def load_encoding(tokenizers: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of 50,256 tokens in the folder ``tokenizers``."""
+    """The byte-level vocabulary of 50,256 tokens in the folder ``tokenizers``, and a special one."""
     import base64
 
     with open(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def tokenize(documents: DataFrame, tokenizers: str, capacity: int = 1024, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +61,7 @@ def tokenize(documents: DataFrame, tokenizers: str, capacity: int = 1024, keep:
         rows: list[tuple] = []
         sources: list[int] = []
         for row, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"].to_pylist(), strict=True)):
-            ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), END_ID).astype("<u4")
+            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             rows += [(doc_id.as_py(), n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             sources += [row] * (len(cuts) - 1)
