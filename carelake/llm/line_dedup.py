@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.operators.components import compact_checkpoint
+from carelake.session import shared_dir
+
 _UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
 _BREAK = r"(?i)</?(?:p|div|li|ul|ol|br|hr|h[1-6]|tr|td|th|table|nav|header|footer|article|section|main|aside|title|body)\b[^>]*>"
 
@@ -45,8 +48,8 @@ def drop_boilerplate_lines(
     lines_dropped, replacing such a column; null texts stay null, and null sites
     are a site.
 
-    A site can have at most (lines per page / ratio) such lines, so the table
-    joined back by site has short lists, however large the site.
+    A site can have at most (lines per page / ratio) such lines. Only these are
+    gathered by site, so the lists are short, however large the site.
     """
     lines = F.split(F.col(text), "\n")
     keys = F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
@@ -62,20 +65,15 @@ def drop_boilerplate_lines(
     )
     # The null line stands for the page itself and so counts the site's pages.
     counts = distinct.groupBy("_site", "_line").agg(F.count("*").alias("_pages"))
-    repeated = counts.where(F.col("_line").isNull() | (F.col("_pages") >= least_pages))
+    shared_dir(pages.sparkSession)
+    repeated = compact_checkpoint(counts.where(F.col("_line").isNull() | (F.col("_pages") >= least_pages)))
+    totals = repeated.where(F.col("_line").isNull()).select(F.col("_site").alias("_of"), F.col("_pages").alias("_total"))
     common = (
-        repeated.groupBy("_site")
-        .agg(
-            F.max(F.when(F.col("_line").isNull(), F.col("_pages"))).alias("_total"),
-            F.collect_list(F.when(F.col("_line").isNotNull(), F.struct("_line", "_pages"))).alias("_lines"),
-        )
-        .select(
-            "_site",
-            F.transform(
-                F.filter("_lines", lambda x: x["_pages"] > F.col("_total") * ratio), lambda x: x["_line"]
-            ).alias("_common"),
-        )
-        .where(F.size("_common") > 0)
+        repeated.where(F.col("_line").isNotNull())
+        .join(totals, F.col("_site").eqNullSafe(F.col("_of")))
+        .where(F.col("_pages") > F.col("_total") * ratio)
+        .groupBy("_site")
+        .agg(F.collect_list("_line").alias("_common"))
     )
     joined = pages.drop("lines_dropped").join(common, F.col(site).eqNullSafe(F.col("_site")), "left")
     found = F.array_intersect(keys, F.coalesce(F.col("_common"), F.array().cast("array<bigint>")))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from helpers import plan_text
 from pyspark.sql import functions as F
 
 from carelake.llm.chat import conversation_digests, escape, expand_conversations, unescape
@@ -74,6 +75,17 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     )
 
 
+def test_only_common_lines_are_gathered(spark):
+    # Each line is on five pages of one site, but the site has a thousand.
+    rows = [("s", f"line {i % 200}\nown {i}") for i in range(1000)]
+    pages = spark.createDataFrame(rows, "site string, text string")
+    result = drop_boilerplate_lines(pages, "site")
+    assert result.where("lines_dropped > 0").count() == 0
+    plan = plan_text(result, "extended").split("== Optimized Logical Plan ==")[1]
+    gathering = next(line for line in plan.splitlines() if "collect_list" in line)
+    assert "_total" not in gathering and "_total" in plan.split(gathering)[1]  # the ratio is applied first
+
+
 def test_a_page_of_mostly_common_lines_is_left_whole(spark):
     rows = [("s", f"a long line that all have\n{i}") for i in range(10)]
     pages = spark.createDataFrame(rows, "site string, text string")
