@@ -10,58 +10,44 @@ place that the plan has for that length.
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.llm.running_totals import add_order, total_before
+from carelake.llm.vocabularies import ByteVocabulary
 from carelake.session import shared_dir
 
-#: How the byte-level vocabulary splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 2
-#: A text that holds this has the one id for it there.
-SPECIAL = {"<|endoftext|>": 50256}
 #: Parts of the training that are packed each by itself if its order is to be kept.
 PARTS = 8
 
 
-def load_encoding(tokenizers: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of 50,256 tokens in the folder ``tokenizers``, and a special one."""
-    import base64
-
-    with open(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-
-
 def tokenize(documents: DataFrame, tokenizers: str, capacity: int = 1024, keep: Sequence[str] = ()) -> DataFrame:
     """Token ids of each text and an end id, cut into pieces of at most ``capacity``.
 
     Only longer documents are cut, into full pieces; the first may be shorter.
     Returns doc_id, piece (from 0), start (the document's ids before it), length,
     ids (little-endian unsigned 32-bit) and the document's columns in ``keep``. A
-    null text is empty: one end id.
+    null text is empty: one end id. Texts of any length are encoded whole.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizers)
+        vocabulary = ByteVocabulary(tokenizers)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                yield pieces(encoding, batch.slice(first, 500))
+                yield pieces(vocabulary, batch.slice(first, 500))
 
-    def pieces(encoding: tiktoken.Encoding, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def pieces(vocabulary: ByteVocabulary, batch: pa.RecordBatch) -> pa.RecordBatch:
         rows: list[tuple] = []
         sources: list[int] = []
         for row, (doc_id, text) in enumerate(zip(batch["doc_id"], batch["text"].to_pylist(), strict=True)):
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+            ids = np.append(vocabulary.encode(text or ""), END_ID).astype("<u4")
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             rows += [(doc_id.as_py(), n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             sources += [row] * (len(cuts) - 1)
