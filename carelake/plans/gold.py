@@ -26,11 +26,11 @@ def full_name(first: str, last: str):
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
-def with_departments(t: DataFrame, d: DataFrame, take=None) -> DataFrame:
-    return lookup(
-        t, d, [("dept_id", "dept_id"), (KEY, KEY)], take or {"dept_name": "dept_name"},
-        where=~F.col("_is_quarantined"), fixed_size=True,
-    )
+def with_departments(t: DataFrame, d: DataFrame) -> DataFrame:
+    """Add the department's name; of several clean names the smallest, so that
+    every row of ``t`` stays one row."""
+    names = clean(d).groupBy("dept_id", KEY).agg(F.min("dept_name").alias("dept_name"))
+    return lookup(t, names, [("dept_id", "dept_id"), (KEY, KEY)], {"dept_name": "dept_name"})
 
 
 def with_current_providers(t: DataFrame, p: DataFrame, take: dict) -> DataFrame:
@@ -47,18 +47,18 @@ def with_claims(t: DataFrame, cl: DataFrame, take: dict) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def build_provider_department_charge(t: DataFrame, p: DataFrame, d: DataFrame) -> DataFrame:
-    """Charged amount per provider, hospital and the transaction's department."""
-    facts = clean(t).select("provider_id", "dept_id", KEY, "amount")
-    facts = with_departments(facts, d)
-    facts = with_current_providers(
-        facts, p,
+    """Charged amount per provider, hospital and the transaction's department.
+
+    The facts are summed before names are looked up: only the sums are joined.
+    """
+    charges = clean(t).groupBy("provider_id", "dept_id", KEY).agg(exact_sum("amount").alias("total_charge_amount"))
+    charges = with_departments(charges, d)
+    charges = with_current_providers(
+        charges, p,
         {"first_name": "provider_first_name", "last_name": "provider_last_name",
          "specialization": "specialization"},
     )
-    keys = ["provider_id", "provider_first_name", "provider_last_name", "specialization",
-            "dept_id", "dept_name", KEY]
-    out = facts.groupBy(*keys).agg(exact_sum("amount").alias("total_charge_amount"))
-    return out.select(
+    return charges.select(
         "provider_id", "provider_first_name", "provider_last_name",
         full_name("provider_first_name", "provider_last_name").alias("provider_full_name"),
         "specialization", "dept_id", "dept_name", KEY, "total_charge_amount",
@@ -71,8 +71,8 @@ def build_patient_history(
     """One wide row per clean transaction.
 
     Patients, encounters and claims grow with the facts, so they are joined by
-    shuffle (or broadcast by adaptive execution when measured small); the code
-    catalogue has a fixed size and is broadcast.
+    shuffle, or broadcast by adaptive execution when measured small, as the code
+    catalogue is.
     """
     facts = clean(t)
     facts = lookup(
@@ -91,7 +91,7 @@ def build_patient_history(
         facts, c, [("procedure_code", "cpt_codes")],
         {"procedure_code_category": "procedure_code_category",
          "procedure_code_descriptions": "procedure_description"},
-        where=~F.col("_is_quarantined"), fixed_size=True,
+        where=~F.col("_is_quarantined"),
     )
     facts = with_claims(
         facts, cl, {"claim_status": "claim_status", "claim_date": "claim_date", "claim_amount": "claim_amount"}
@@ -142,12 +142,14 @@ def build_department_analytics(t: DataFrame, d: DataFrame) -> DataFrame:
     """Distinct patients, distinct encounters and collected revenue per
     department and month."""
     facts = clean(t).select("dept_id", "patient_id", "encounter_id", "service_date", "paid_amount", KEY)
-    facts = with_departments(facts, d).withColumn("report_month", report_month("service_date"))
-    return facts.groupBy("dept_id", "dept_name", "report_month", KEY).agg(
+    months = facts.withColumn("report_month", report_month("service_date")).groupBy("dept_id", "report_month", KEY).agg(
         F.count_distinct("patient_id").alias("patient_volume"),
         F.count_distinct("encounter_id").alias("total_encounters"),
         exact_sum("paid_amount").alias("total_revenue"),
     )
+    return with_departments(months, d).select(
+        "dept_id", "dept_name", "report_month", KEY, "patient_volume", "total_encounters", "total_revenue"
+    )
 
 
 def build_financial_metrics(t: DataFrame, cl: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 For every active ingest entry: a full load takes the source's latest extract,
 an incremental load the rows modified after the table's watermark minus a
 one-day look-back. Each extract is written as JSON lines (dates as epoch
-milliseconds) under ``<landing>/<source>/<table>/load_date=/run_id=``;
-earlier batches stay and readers take the newest. A failing table is
+milliseconds) under ``<landing>/<source>/<table>/load_date=/run_id=`` and listed in
+the table's manifest; earlier batches stay. A failing table is
 reported and logged but never stops the others. Successful tables get an
 audit row -- immediately, or, with ``defer_audit``, only once the caller's
 silver load succeeded, so a run that stops in between is extracted again.
@@ -17,18 +17,18 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelake import schemas
-from carelake.functions.columns import epoch_ms_to_date
 from carelake.session import ensure_utc, run_dir
-from carelake.sinks.files import append_table, write_landing_batch
-from carelake.sources.control import build_watermark_lookup, modified_after, normalised_load_type
-from carelake.sources.extract import LandedTables
-from carelake.sources.tables import read_raw
+from carelake.sinks.files import append_table
+from carelake.sinks.landing import LandedTable
+from carelake.sources.control import all_watermarks, modified_after, normalised_load_type
+from carelake.sources.extract import LandedTables, as_landed
+from carelake.sources.tables import landed_schema, read_raw
 
 STATUS_SCHEMA = "datasource string, tablename string, load_type string, status string, record_count bigint"
 
@@ -36,12 +36,11 @@ STATUS_SCHEMA = "datasource string, tablename string, load_type string, status s
 @dataclass
 class IngestResult:
     """One status row per active entry, the audit rows of successful tables
-    (already written unless deferred), and each table's extract."""
+    (already written unless deferred), and the (source, table, run id) of each landed batch."""
 
     status: DataFrame
     audit_rows: list
-    extracts: dict = field(default_factory=dict)
-    run_id: str = ""
+    landed: list[tuple[str, str, str]] = field(default_factory=list)
 
 
 class RunLog:
@@ -77,7 +76,7 @@ def extract_table(reader, datasource: str, tablename: str, load_type: str, water
         column = (watermark_col or "").strip().lower()
         if not column or column not in df.columns:
             return None, f"watermark column {watermark_col!r} missing in {tablename}"
-        return df.where(modified_after(mark, column)), None
+        return df.where(modified_after(mark, column, data_type=df.schema[column].dataType)), None
 
 
 def ingest(
@@ -101,40 +100,37 @@ def ingest(
     ensure_utc(spark)
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     run_id = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    load_date = run_time.date().isoformat()
     log = RunLog(run_id)
     entries = config.where(F.col("is_active") == "1").select(
         "datasource", "tablename", normalised_load_type().alias("load_type"), "watermark"
     ).collect()
-    marks = {(r["datasource"], r["tablename"]): r["watermark_ts"]
-             for r in build_watermark_lookup(config, audit).collect()}
-    def one(e):
+    marks = all_watermarks(config, audit)
+
+    def one(number, e):
         ds, table, lt = e["datasource"], e["tablename"], e["load_type"]
+        batch = f"{run_id}-{number:03d}"
         log.log("INFO", f"extract {table} ({lt})", ds, table)
         try:
             df, reason = extract_table(reader, ds, table, lt, e["watermark"], marks.get((ds, table)))
             if df is None:
                 raise ValueError(reason)
-            count = write_landing_batch(df, f"{landing_root}/{ds}/{table}", load_date, run_id)
+            rows = as_landed(df, ds, run_time.date())
+            count = LandedTable(spark, f"{landing_root}/{ds}/{table}").land(rows, run_time.date(), batch)
         except Exception as exc:  # a failing table is reported, never fatal
             log.log("ERROR", f"{type(exc).__name__}: {exc}", ds, table)
             return (ds, table, lt, "FAILED", None), None, None
         log.log("SUCCESS", f"landed {count} rows", ds, table)
-        return (ds, table, lt, "SUCCESS", count), (ds, table, lt, count, run_time, "SUCCESS"), df
+        return (ds, table, lt, "SUCCESS", count), (ds, table, lt, count, run_time, "SUCCESS"), (ds, table, batch)
 
     # Tables are extracted concurrently: each extract is its own Spark job.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        outcomes = list(pool.map(one, entries))
-    status, audit_rows, extracts = [], [], {}
-    for (st, audit_row, df), e in zip(outcomes, entries):
-        status.append(st)
-        if audit_row is not None:
-            audit_rows.append(audit_row)
-            extracts[(e["datasource"], e["tablename"])] = df
+        outcomes = list(pool.map(one, range(len(entries)), entries))
+    status = [outcome[0] for outcome in outcomes]
+    audit_rows, landed = ([outcome[i] for outcome in outcomes if outcome[i]] for i in (1, 2))
     if audit_rows and not defer_audit:
         write_audit(spark, audit_rows, audit_path)
     log.save(spark, log_path)
-    return IngestResult(spark.createDataFrame(status, STATUS_SCHEMA), audit_rows, extracts, run_id)
+    return IngestResult(spark.createDataFrame(status, STATUS_SCHEMA), audit_rows, landed)
 
 
 def write_audit(spark: SparkSession, rows: list, audit_path: str) -> int:
@@ -169,22 +165,36 @@ def ingest_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    """The newest landing batch of one table (latest load date, then run),
-    with epoch-ms dates as landed. A table never landed reads as empty."""
-    as_landed = T.StructType([
-        T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.DateType) else f.dataType)
-        for f in schema.fields
-    ] + [T.StructField("load_date", T.StringType()), T.StructField("run_id", T.StringType())])
-    try:
-        df = spark.read.schema(as_landed).json(table_root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    newest = df.groupBy().agg(F.max(F.struct("load_date", "run_id")).alias("_newest"))
-    df = df.join(F.broadcast(newest), (df["load_date"] == newest["_newest.load_date"])
-                 & (df["run_id"] == newest["_newest.run_id"]))
-    return df.select(*[
-        epoch_ms_to_date(f.name).alias(f.name) if isinstance(f.dataType, T.DateType) else F.col(f.name)
-        for f in schema.fields
-    ])
+    """The newest landing batch of one table, with dates decoded. A table never
+    landed, or whose newest extract had no rows, reads as empty."""
+    return LandedTable(spark, table_root).read(schema)
+
+
+#: Of each table: its key, and the date that says when a row's event took place.
+ROW_COLUMNS = {
+    "departments": ("deptid", None),
+    "providers": ("providerid", None),
+    "patients": ("patientid", "dob"),
+    "encounters": ("encounterid", "encounterdate"),
+    "transactions": ("transactionid", "servicedate"),
+}
+
+
+def landed_rows(spark: SparkSession, landing_root: str, landed: list[tuple[str, str, str]]) -> DataFrame:
+    """An index of all rows of the given landed batches: source, table, key, and the
+    dates of event and modification in epoch milliseconds, as silver reads them."""
+    parts = []
+    for source, table, run_id in landed:
+        folder = LandedTable(spark, f"{landing_root}/{source}/{table}")
+        schema = landed_schema(source, table)
+        rows = folder.read(schema, [b for b in folder.batches() if b.run_id == run_id])
+        key, event = ROW_COLUMNS[table]
+        if table == "patients":
+            names = {model: own for own, model in schemas.source_by_name(source).patient_columns.items()}
+            key = names[key]
+        dates = [F.col(c) if c in schema.names else F.lit(None).cast("long") for c in (event, "modifieddate")]
+        parts.append(rows.select(
+            F.lit(source).alias("datasource"), F.lit(table).alias("tablename"), F.col(key).alias("source_key"),
+            dates[0].alias("event_date"), dates[1].alias("modifieddate")))
+    empty = spark.createDataFrame([], "datasource string, tablename string, source_key string, event_date long, modifieddate long")
+    return reduce(DataFrame.unionByName, parts, empty)

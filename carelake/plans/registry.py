@@ -89,11 +89,19 @@ def build_daily_snapshots(responses: DataFrame) -> DataFrame:
     return snapshot_rows(latest)
 
 
+def _start(day: dt.date | str) -> dt.datetime:
+    day = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
+def fetched_on(day: dt.date | str) -> Column:
+    """Fetched on ``day`` in UTC. Compares the bare column, so that the scan skips other days."""
+    return (F.col("fetched_at") >= F.lit(_start(day))) & (F.col("fetched_at") < F.lit(_start(day) + dt.timedelta(days=1)))
+
+
 def build_npi_snapshot(responses: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """The snapshot for run date D: NPIs fetched on day D (UTC)."""
-    day = _day(run_date)
-    todays = responses.where(F.to_date("fetched_at") == day)
-    return build_daily_snapshots(todays).select(*SNAPSHOT_COLUMNS)
+    return build_daily_snapshots(responses.where(fetched_on(run_date))).select(*SNAPSHOT_COLUMNS)
 
 
 def npi_snapshot(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -103,15 +111,12 @@ def npi_snapshot(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> D
 def previous_snapshot(responses: DataFrame, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """The snapshot of the latest earlier day with any fetch (empty if none).
 
-    The day is found with a global aggregate (one row), joined back on the
-    day, so no value travels through the driver.
+    The day is found first, from the one column, so that only its responses are read
+    and parsed.
     """
-    day = _day(run_date)
-    days = responses.select(F.to_date("fetched_at").alias("_day")).where(F.col("_day") < day)
-    prev_day = days.agg(F.max("_day").alias("_prev_day"))
-    earlier = responses.where(F.to_date("fetched_at") < day)
-    snaps = build_daily_snapshots(earlier)
-    return snaps.join(F.broadcast(prev_day), snaps["dt"] == prev_day["_prev_day"]).select(*SNAPSHOT_COLUMNS)
+    earlier = responses.where(F.col("fetched_at") < F.lit(_start(run_date)))
+    day = earlier.agg(F.to_date(F.max("fetched_at"))).first()[0]
+    return responses.sparkSession.createDataFrame([], schemas.NPI_SNAPSHOT) if day is None else build_npi_snapshot(responses, day)
 
 
 def build_npi_change_detection(current: DataFrame, previous: DataFrame) -> DataFrame:

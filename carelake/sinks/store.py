@@ -2,26 +2,31 @@
 
 Tables that are recomputed (histories, upserts, full refreshes) are written to
 a new folder per attempt, ``<table>/version=<run>-<attempt>``, so a job never
-overwrites the version it reads; append-only tables write only their new rows
-into the run's partition ``<table>/run_id=<run>``, compared against the other
-runs' partitions, so a repeated run replaces its own partition with the same
-rows. A run becomes visible only after its
-row is appended to the commit log (``_commits``), so a run that fails midway
-leaves the previous state readable, and re-running writes the same partition
-again. Reading the log is a small driver-side query (one row per committed
-table and run).
+overwrites the version it reads. Append-only tables write only their new rows, into
+a partition of their own per attempt, ``<table>/run_id=<run>-<attempt>``. Nothing stored is ever
+replaced: a repeated run appends what is still missing. A write becomes visible only after
+its row is appended to the commit log (``_commits``), so a run that fails midway
+leaves the previous state readable.
+
+A commit also names the landed batches that it took. Batches that no commit names
+are still to be loaded, whichever run landed them.
+
+One job at a time writes to a table; other tables may be written meanwhile. The log
+has one row per table and run, so it is read on the driver, once per store object.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.sinks.files import append_table, overwrite_table, write_dated
+from carelake.sinks.files import append_table, overwrite_table
+from carelake.sources.tables import read_or_empty
 
 COMMITS = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -30,72 +35,62 @@ COMMITS = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("batches", T.ArrayType(T.StringType())),
 ])
-RUN = "run_id"
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._known: dict[str, list] = {}
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commits(self) -> list:
-        try:
-            log = self.spark.read.schema(COMMITS).parquet(self.log_path)
-            return log.collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
-            raise
-
-    def _table_commits(self, table: str) -> list:
-        return sorted((r for r in self._commits() if r.table_name == table), key=lambda r: r.committed_at)
-
-    def committed_runs(self, table: str) -> list[str]:
-        runs = []
-        for r in self._table_commits(table):
-            if r.run_id not in runs:
-                runs.append(r.run_id)
-        return runs
-
-    def _commit(self, table: str, run_id: str, folder: str, kind: str, rows: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        row = [(table, run_id, folder, kind, rows, now)]
-        append_table(self.spark.createDataFrame(row, COMMITS), self.log_path)
+    def _commits(self, table: str) -> list:
+        if table not in self._known:
+            log = read_or_empty(self.spark, self.log_path, COMMITS)
+            self._known[table] = sorted(log.where(F.col("table_name") == table).collect(), key=lambda c: c.committed_at)
+        return self._known[table]
+
+    def _commit(self, table: str, run_id: str, folder: str, kind: str, rows: int, batches: Sequence[str]) -> None:
+        known = self._commits(table)
+        commit = Row(*COMMITS.names)(table, run_id, folder, kind, rows, dt.datetime.now(dt.timezone.utc), list(batches))
+        append_table(self.spark.createDataFrame([commit], COMMITS), self.log_path)
+        self._known[table] = [*known, commit]
+
+    def taken(self, table: str) -> set[str]:
+        """The landed batches that ``table`` already holds."""
+        return {batch for commit in self._commits(table) for batch in commit.batches or ()}
 
     def read_latest(self, table: str, schema: T.StructType) -> DataFrame | None:
         """The latest committed version of a recomputed table, or None."""
-        commits = self._table_commits(table)
+        commits = self._commits(table)
         if not commits:
             return None
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{commits[-1].folder}")
 
-    def read_appended(self, table: str, schema: T.StructType, other_than: str | None = None) -> DataFrame | None:
-        """Every committed run of an append-only table (optionally without
-        one run), or None when nothing is committed."""
-        runs = [r for r in self.committed_runs(table) if r != other_than]
-        if not self.committed_runs(table):
+    def read_appended(self, table: str, schema: T.StructType) -> DataFrame | None:
+        """Every committed row of an append-only table, or None when nothing is committed."""
+        commits = self._commits(table)
+        if not commits:
             return None
-        with_run = T.StructType(list(schema.fields) + [T.StructField(RUN, T.StringType())])
-        df = self.spark.read.schema(with_run).parquet(f"{self.root}/{table}")
-        return df.where(F.col(RUN).isin(*runs) if runs else F.lit(False)).drop(RUN)
+        folders = [f"{self.root}/{table}/{c.folder}" for c in commits if c.row_count]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def write_version(self, table: str, df: DataFrame, run_id: str) -> tuple[DataFrame, int]:
+    def write_version(self, table: str, df: DataFrame, run_id: str, batches: Sequence[str] = ()) -> tuple[DataFrame, int]:
         """Write a new version of a recomputed table; returns it read back
         and the number of rows written."""
         folder = f"version={run_id}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{folder}"
         rows = overwrite_table(df, path)
-        self._commit(table, run_id, folder, "version", rows)
+        self._commit(table, run_id, folder, "version", rows, batches)
         return self.spark.read.schema(df.schema).parquet(path), rows
 
-    def append_rows(self, table: str, df: DataFrame, run_id: str) -> int:
-        """Write a run's new rows into its own partition, replacing any
-        earlier attempt of the same run, then commit."""
-        rows = write_dated(df.withColumn(RUN, F.lit(run_id)), f"{self.root}/{table}", partition=RUN)
-        if run_id not in self.committed_runs(table):
-            self._commit(table, run_id, f"{RUN}={run_id}", "append", rows)
+    def append_rows(self, table: str, df: DataFrame, run_id: str, batches: Sequence[str] = ()) -> int:
+        """Append new rows of a run; rows that the table has must not be among them."""
+        folder = f"run_id={run_id}-{uuid.uuid4().hex[:8]}"
+        rows = overwrite_table(df, f"{self.root}/{table}/{folder}")
+        self._commit(table, run_id, folder, "append", rows, batches)
         return rows

@@ -9,6 +9,7 @@ returned DataFrame are pushed to Parquet or to the database.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,31 @@ HOSPITAL_TABLES = ("departments", "providers", "encounters", "transactions")
 
 
 class LandedTables:
-    """The raw tables of ``root`` standing for the source databases."""
+    """The raw tables of ``root`` standing for the source databases, as they were
+    on the day ``until`` if it is given."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, until: dt.date | None = None):
+        self.spark, self.root, self.until = spark, root, until
 
     def read(self, datasource: str, tablename: str) -> DataFrame | None:
         if tablename == "patients":
             name = PATIENT_TABLES.get(datasource)
-            return None if name is None else read_raw(self.spark, self.root, name)
+            return None if name is None else self._landed(name)
         if tablename in HOSPITAL_TABLES:
-            df = read_raw(self.spark, self.root, f"hosp_{tablename}")
-            return df.where(F.col("datasource") == F.lit(datasource))
+            return self._landed(f"hosp_{tablename}").where(F.col("datasource") == F.lit(datasource))
         return None
 
+    def _landed(self, name: str) -> DataFrame:
+        rows = read_raw(self.spark, self.root, name)
+        return rows if self.until is None else rows.where(F.col("landing_date") <= F.lit(self.until))
+
+
+def as_landed(rows: DataFrame, datasource: str, day: dt.date) -> DataFrame:
+    """Source rows with the two columns that landed rows have and a database lacks:
+    the hospital and the day of the extract."""
+    added = {"datasource": F.lit(datasource), "landing_date": F.lit(day)}
+    return rows.withColumns({name: value for name, value in added.items() if name not in rows.columns})
+
 
 @dataclass
 class JdbcTables:

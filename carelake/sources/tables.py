@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from carelake import schemas
 from carelake.session import ensure_utc
@@ -24,6 +26,7 @@ RAW_SCHEMAS = {
     "claim_files": schemas.RAW_CLAIM_FILE_ROWS,
     "cpt_files": schemas.CPT_CSV,
     "npi_responses": schemas.RAW_NPI_RESPONSES,
+    "npi_monthly_responses": schemas.RAW_NPI_RESPONSES,
     "ingest_config": schemas.INGEST_CONFIG,
     "load_audit": schemas.AUDIT_LOG,
 }
@@ -32,6 +35,21 @@ RAW_SCHEMAS = {
 PATIENT_TABLES = {"hospital_a": "patients_a", "hospital_b": "patients_b"}
 
 
+def landed_schema(datasource: str, tablename: str) -> T.StructType:
+    """The columns of a hospital's table as landed."""
+    return RAW_SCHEMAS[PATIENT_TABLES[datasource] if tablename == "patients" else f"hosp_{tablename}"]
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table, or an empty one of the same schema if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.operators.lookup import broadcast_if_small
-from carelake.plans import gold, quality, reports, silver
+from carelake.operators.lookup import lookup
+from carelake.plans import gold, quality, registry, reports, silver
 from carelake.sources import control
 from helpers import plan_text
 
@@ -37,17 +37,21 @@ def test_fixed_size_dimensions_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
-def test_broadcast_only_within_the_row_bound(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_lookups_broadcast_by_measured_size_only(spark):
+    facts, dim = spark.range(100).withColumnRenamed("id", "k"), spark.range(10).selectExpr("id AS k", "id AS v")
+    joined = lambda: plan_text(lookup(facts, dim, [("k", "k")], {"v": "v"}), "simple")
+    assert "BroadcastHashJoin" in joined()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
     try:
-        facts = spark.range(100).withColumnRenamed("id", "k")
-        dim = spark.range(10).withColumnRenamed("id", "k")
-        small = plan_text(facts.join(broadcast_if_small(dim, 10), "k"), "simple")
-        large = plan_text(facts.join(broadcast_if_small(dim, 9), "k"), "simple")
+        assert "BroadcastHashJoin" not in joined() and "SortMergeJoin" in joined()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_registry_snapshots_read_their_day_only(spark, sf001):
+    for job in (registry.npi_snapshot, registry.npi_change_detection):
+        scans = [ln for ln in plan_text(job(spark, sf001), "simple").splitlines() if "FileScan" in ln]
+        assert scans and all("GreaterThanOrEqual(fetched_at" in ln and "LessThan(fetched_at" in ln for ln in scans)
 
 
 def test_top_one_per_key_is_limited_before_the_shuffle(spark, sf001):

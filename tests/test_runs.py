@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from carelake import schemas
-from carelake.plans import quality, runs, silver
+from carelake.plans import ingest, quality, runs, silver
+from carelake.plans.silver_loads import HOSPITAL_TABLES, SCHEMAS, SilverLoads, build_table
+from carelake.sinks.landing import LandedTable
 from carelake.sinks.store import TableStore
+from carelake.sources.extract import LandedTables
+from carelake.sources.tables import read_or_empty, read_raw
 
 
 def _state(spark, out):
     store = TableStore(spark, f"{out}/silver")
-    tx = store.read_appended("transactions", runs._stamped(schemas.SILVER_TRANSACTIONS))
+    tx = store.read_appended("transactions", SCHEMAS["transactions"])
     providers = store.read_latest("providers", schemas.SILVER_PROVIDERS)
     patients = store.read_latest("patients", schemas.SILVER_PATIENTS)
     return tx, providers, patients
@@ -34,9 +40,32 @@ def test_consecutive_days_and_a_repeated_day(spark, sf001):
     assert stages == {"ingest", "registry", "bronze", "silver", "gold"}
 
 
+def test_a_day_repeated_after_later_ones_keeps_every_row(spark, sf001):
+    """Extracts by watermark, as the daily run makes them: the repeated runs extract less or the same."""
+    config = spark.createDataFrame(
+        [("db", h, t, kind, "ModifiedDate", "1", "x") for h in ("hospital_a", "hospital_b")
+         for t, kind in (("departments", "full"), ("transactions", "incremental"))], schemas.INGEST_CONFIG)
+    out = tempfile.mkdtemp(prefix="daily-")
+    landing, audit_path, log_path = ingest.landing_root_of(out)
+    loads = SilverLoads(spark, TableStore(spark, f"{out}/silver"), landing)
+    sizes = []
+    for day in (dt.date(2024, 12, 1), dt.date(2024, 12, 31), dt.date(2024, 12, 1), dt.date(2024, 12, 31)):
+        time = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        ingest.ingest(spark, config, read_or_empty(spark, audit_path, schemas.AUDIT_LOG), LandedTables(spark, sf001, day),
+                      landing, audit_path, log_path, run_time=time)
+        loads = SilverLoads(spark, loads.store, landing)
+        for table in ("departments", "transactions"):
+            loads.load(table, f"{day:%Y%m%d}", time)
+        keys = loads.read("transactions").select("transaction_id", "_source_system")
+        assert keys.count() == keys.distinct().count()
+        sizes.append((sorted(r[:3] for r in loads.read("departments").collect()), keys.count()))
+    assert sizes[0] != sizes[1] == sizes[2] == sizes[3]
+
+
 def test_resume_equals_uninterrupted_load(spark, sf001):
     resumed = runs.resume_after_failed_run(spark, sf001)
-    direct = silver.silver_transactions(spark, sf001).select(*runs.TRANSACTION_RESULT)
+    direct = silver.silver_transactions(spark, sf001)
+    assert resumed.columns == direct.columns
     assert resumed.exceptAll(direct).count() == 0 and direct.exceptAll(resumed).count() == 0
 
 
@@ -44,16 +73,49 @@ def test_replay_changes_nothing(spark, sf001):
     assert runs.replay_idempotence(spark, sf001).count() == 0
 
 
-def test_stopped_run_is_extracted_again(spark, sf001):
-    from carelake.sources.tables import read_raw
-
-    raw = read_raw(spark, sf001, "hosp_transactions")
-    state = tempfile.mkdtemp(prefix="resume-")
-    import datetime as dt
-
-    runs.load_transactions_run(spark, raw, state, dt.date(2023, 1, 1), stop_before_silver=True)
-    audit = f"{state}/audit_log"
-    assert runs._read_or_empty(spark, audit, schemas.AUDIT_LOG).count() == 0
-    appended = runs.load_transactions_run(spark, raw, state, dt.date(2023, 1, 1))
-    expected = raw.where(F.col("landing_date") <= F.lit(dt.date(2023, 1, 1)))
-    assert appended == silver.build_silver_transactions(expected).count()
+def test_stopped_run_is_made_up_for(spark, sf001):
+    out, day = tempfile.mkdtemp(prefix="resume-"), dt.date(2023, 1, 1)
+    _, audit, _ = ingest.landing_root_of(out)
+    assert runs.load_transactions_run(spark, sf001, out, day, stop_before_silver=True) == 0
+    assert not os.path.exists(audit)
+    appended = runs.load_transactions_run(spark, sf001, out, day)
+    expected = read_raw(spark, sf001, "hosp_transactions").where(F.col("landing_date") <= F.lit(day))
+    assert appended == silver.build_silver_transactions(expected).count() > 0
+    assert runs.load_transactions_run(spark, sf001, out, day) == 0
+
+
+def test_backfill_equals_bulk_loads_of_what_landed(spark, sf001):
+    days = [dt.date(2024, 12, day) for day in (27, 28, 30, 31)]
+    failed = {(days[1], "hospital_a", "transactions"), (days[3], "hospital_b", "departments"), (days[0], "hospital_a", "patients")}
+    reader, out = LandedTables(spark, sf001), tempfile.mkdtemp(prefix="backfill-")
+    found = runs.backfill(spark, reader, out, days, failed)
+    loads = SilverLoads(spark, TableStore(spark, f"{out}/silver"), ingest.landing_root_of(out)[0])
+    for table in HOSPITAL_TABLES:
+        last, taken = {}, {}
+        for day in days:
+            for source in ("hospital_a", "hospital_b"):
+                row = next(r for r in found if r[:3] == (day, table, source))
+                since = last.get(source, dt.date(1900, 1, 1))
+                landed = reader.read(source, table).where(F.col("landing_date").between(since + dt.timedelta(days=1), day))
+                if (day, source, table) in failed:
+                    assert row[3:5] == ("FAILED", None)
+                else:
+                    assert row[3:5] == ("SUCCESS", landed.count())
+                    last[source] = day
+                    taken[source] = reader.read(source, table).where(F.col("landing_date") <= F.lit(day))
+            expected = runs._rows_by_source(build_table(table, taken))
+            assert {r[2]: r[5:] for r in found if r[:2] == (day, table)} == {s: expected.get(s, (0, 0)) for s in ("hospital_a", "hospital_b")}
+        stored, expected = loads.read(table).drop("_silver_updated_at"), build_table(table, taken)
+        assert stored.exceptAll(expected.select(stored.columns)).count() == 0
+    assert runs.backfill(spark, reader, out, days[-1:], failed)[0][5:] == found[len(days) * 2 - 2][5:]
+
+
+def test_an_empty_extract_is_read_as_empty(spark):
+    landed = LandedTable(spark, tempfile.mkdtemp(prefix="landed-") + "/departments")
+    row = spark.createDataFrame([("hospital_a", "D1", "Old", dt.date(1960, 2, 3))], schemas.RAW_DEPARTMENTS)
+    assert landed.land(row, dt.date(2024, 1, 1), "first") == 1
+    assert landed.read(schemas.RAW_DEPARTMENTS).collect() == row.collect()
+    assert landed.land(row.limit(0), dt.date(2024, 1, 2), "second") == 0
+    again = LandedTable(spark, landed.root)
+    assert again.read(schemas.RAW_DEPARTMENTS).count() == 0
+    assert again.read(schemas.RAW_DEPARTMENTS, again.batches()).count() == 1
