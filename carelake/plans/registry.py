@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from carelake import schemas
 from carelake.functions.columns import fold_text
-from carelake.functions.registry import FOUND, USABLE_OUTCOMES, outcome, record_fields
+from carelake.functions.registry import FOUND, USABLE_OUTCOMES, first_result, outcome, parsed_body, record_fields
 from carelake.operators.dedupe import first_per_key
 from carelake.operators.loads import snapshot_diff
 from carelake.plans import silver
@@ -246,6 +246,30 @@ def enrich_distinct_keys(
     return distinct.mapInPandas(run, RAW_RESPONSE)
 
 
+#: Asks the registry for distinct NPIs on a day: (npi) to (npi, response_id, fetched_at, http_status, body);
+#: an NPI without a row timed out.
+Lookup = Callable[[DataFrame, dt.date], DataFrame]
+
+
+def saved_lookup(responses: DataFrame) -> Lookup:
+    """Answers from a table of saved responses: each NPI's last one of the day."""
+
+    def look_up(keys: DataFrame, day: dt.date) -> DataFrame:
+        asked = responses.where(fetched_on(day)).join(keys, "npi", "left_semi")
+        return first_per_key(asked, ["npi"], [F.desc("fetched_at"), F.desc("response_id")])
+
+    return look_up
+
+
+def live_lookup(fetch: Callable[[int], tuple[int | None, str | None]], partitions: int | None = None) -> Lookup:
+    """Answers from the registry itself; see ``enrich_distinct_keys``."""
+
+    def look_up(keys: DataFrame, day: dt.date) -> DataFrame:
+        return enrich_distinct_keys(keys, fetch, partitions).withColumn("response_id", F.lit(None).cast("long"))
+
+    return look_up
+
+
 # ---------------------------------------------------------------- daily job
 
 def build_npi_validation_run(
@@ -254,9 +278,13 @@ def build_npi_validation_run(
     responses: DataFrame,
     out_root: str,
     run_date=DEFAULT_RUN_DATE,
+    look_up: Lookup | None = None,
 ) -> DataFrame:
     """Write the snapshot, validation and change datasets for one run date.
 
+    The registry is asked once for each distinct NPI of the providers landed by then,
+    empty ones left out: by ``look_up``, or by default from the saved ``responses``.
+
     Each dataset is partitioned by ``dt`` and only its ``dt = D`` partition is
     replaced. The snapshot is written once and read back, so validation and
     change detection see the same lookups. Returns one row per dataset with
@@ -264,7 +292,9 @@ def build_npi_validation_run(
     """
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     counts = {}
-    snap = build_npi_snapshot(responses, day).withColumn("dt", F.lit(day))
+    keys = lookup_keys(raw_providers.where(F.col("landing_date") <= F.lit(day)))
+    answers = (look_up or saved_lookup(responses))(keys, day)
+    snap = snapshot_rows(build_registry_response_flatten(answers)).select(*SNAPSHOT_COLUMNS).withColumn("dt", F.lit(day))
     counts["npi_snapshot"] = write_dated(snap, f"{out_root}/npi_snapshot")
     stored = (
         spark.read.schema(T.StructType(list(schemas.NPI_SNAPSHOT.fields) + [T.StructField("dt", T.DateType())]))
@@ -447,6 +477,34 @@ def registry_record_drift(spark: SparkSession, root: str) -> DataFrame:
     return build_registry_record_drift(read_raw(spark, root, "npi_responses"))
 
 
+def build_provider_registry_drift(raw_providers: DataFrame, responses: DataFrame) -> DataFrame:
+    """Changes of the registry's names and taxonomy for the hospitals' current providers.
+
+    A value is compared with the last one known, in upper case: missed days, failed
+    lookups and NULLs in between are passed over.
+    """
+    providers = silver.latest_extract(raw_providers).select("providerid", F.col("datasource").alias("_source_system"), "npi").distinct()
+    asked = responses.join(providers, "npi", "left_semi").withColumn("snapshot_date", F.to_date("fetched_at"))
+    daily = first_per_key(asked, ["snapshot_date", "npi"], [F.desc("fetched_at"), F.desc("response_id")])
+    found = daily.where(outcome("http_status", "body") == FOUND)
+    fields = record_fields("body")
+    taxonomies = first_result(parsed_body("body")).getField("taxonomies")
+    taxonomy = F.try_element_at(taxonomies, F.lit(1)).getField("desc")
+    values = {name: fields[name] for name in ("first_name", "last_name", "organization_name")} | {"taxonomy": taxonomy}
+    known = found.select(
+        "npi", "snapshot_date",
+        F.inline(F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("new_value")) for name, value in values.items()])),
+    ).where(F.col("new_value").isNotNull())
+    before = F.lag("new_value").over(Window.partitionBy("npi", "attribute").orderBy("snapshot_date"))
+    changes = known.withColumn("old_value", before).where(F.upper("old_value") != F.upper("new_value"))
+    return changes.join(providers, "npi").select(
+        "providerid", "_source_system", "npi", "attribute", "snapshot_date", "old_value", "new_value")
+
+
+def provider_registry_drift(spark: SparkSession, root: str) -> DataFrame:
+    return build_provider_registry_drift(read_raw(spark, root, "hosp_providers"), read_raw(spark, root, "npi_monthly_responses"))
+
+
 def read_previous_snapshot(spark: SparkSession, dataset: str, run_date=DEFAULT_RUN_DATE) -> DataFrame | None:
     """The latest snapshot partition before the run date in a written dated
     dataset, or None when there is none. Only the partition column is listed

@@ -9,15 +9,14 @@ responses go through the same code.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.registry import USABLE_OUTCOMES, outcome
-from carelake.operators.dedupe import first_per_key
 from carelake.plans import silver
-from carelake.plans.registry import enrich_distinct_keys, fetched_on, lookup_keys
+from carelake.plans.registry import Lookup, lookup_keys, saved_lookup
 from carelake.session import ensure_utc, run_dir, shared_dir
 from carelake.sinks.files import write_dated
 from carelake.sources.tables import read_or_empty, read_raw
@@ -27,29 +26,6 @@ MONTHLY_RUNS = [dt.date(2024, month, 1) for month in range(1, 13)]
 #: A stored answer: the raw response, why it was asked for, and the run that did.
 ANSWERS = "npi bigint, reason string, response_id bigint, fetched_at timestamp, http_status int, body string, outcome string, dt date"
 
-#: Asks the registry for distinct NPIs on a day: (npi) to (npi, response_id, fetched_at, http_status, body);
-#: an NPI without a row timed out.
-Lookup = Callable[[DataFrame, dt.date], DataFrame]
-
-
-def saved_lookup(responses: DataFrame) -> Lookup:
-    """Answers from a table of saved responses: each NPI's last one of the day."""
-
-    def look_up(keys: DataFrame, day: dt.date) -> DataFrame:
-        asked = responses.where(fetched_on(day)).join(keys, "npi", "left_semi")
-        return first_per_key(asked, ["npi"], [F.desc("fetched_at"), F.desc("response_id")])
-
-    return look_up
-
-
-def live_lookup(fetch: Callable[[int], tuple[int | None, str | None]], partitions: int | None = None) -> Lookup:
-    """Answers from the registry itself; see ``enrich_distinct_keys``."""
-
-    def look_up(keys: DataFrame, day: dt.date) -> DataFrame:
-        return enrich_distinct_keys(keys, fetch, partitions).withColumn("response_id", F.lit(None).cast("long"))
-
-    return look_up
-
 
 def due_lookups(keys: DataFrame, answers: DataFrame, day: dt.date, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
     """The NPIs to ask for on ``day`` and why: FIRST (never asked), RETRY (the last
