@@ -173,7 +173,7 @@ def _gradient(events: DataFrame, weights: np.ndarray | None) -> np.ndarray:
     total = np.zeros((ROWS, CLASSES + FREQUENT))
     for part in parts:
         total += np.frombuffer(part["sums"], dtype=np.float32).reshape(total.shape)
-    shared.unpersist()
+    shared.destroy()
     return total
 
 

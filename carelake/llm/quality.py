@@ -57,7 +57,10 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 30, lea
     Features of fewer than ``least_documents`` documents get no weight.
     """
     rng = np.random.default_rng(11)
-    common = np.bincount(np.concatenate(rows), minlength=FEATURES) >= least_documents
+    documents = np.zeros(FEATURES, dtype=np.int64)
+    for row in rows:
+        documents[row] += 1  # a row has each feature once
+    common = documents >= least_documents
     rows = [r[common[r]] for r in rows]
     weights, steps = np.zeros(FEATURES), np.full(FEATURES, 1e-2)
     levels = int(grades.max())
@@ -100,12 +103,13 @@ def train_grades(documents: DataFrame, rated: DataFrame, sample: int = SAMPLE) -
 
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("grade").cast("int"))), "doc_id")
     found = texts.select("text", "grade").mapInArrow(sparse, "grade int, features binary").toArrow()
+    found = found.sort_by([("grade", "ascending"), ("features", "ascending")]).combine_chunks()  # whatever order they came in
     grades = found["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
         return None
-    rows = [np.frombuffer(r, dtype=np.int32) for r in found["features"].to_pylist()]
-    order = sorted(range(len(rows)), key=lambda i: (grades[i], rows[i].tobytes()))  # whatever order they came in
-    return fit_grades([rows[i] for i in order], grades[order])
+    # Each row is a view of the column's buffer: the sample is held once, not as Python objects.
+    rows = [np.frombuffer(row.as_buffer(), dtype=np.int32) for chunk in found["features"].chunks for row in chunk]
+    return fit_grades(rows, grades)
 
 
 def grade_documents(documents: DataFrame, model: GradeModel | None, wanted: int = GOOD, chance: float = 0.5) -> DataFrame:
