@@ -17,6 +17,8 @@ from carelake.llm.vector_blocks import best_rows, is_finite, search_blocks
 
 TREES = 32
 BITS = 32
+#: Runs of prefixes up to this length are long and shared by many queries, so each is laid out once.
+SHARED_LEVELS = 6
 
 
 def _hash_strings(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
@@ -54,19 +56,29 @@ def nearest_neighbours(
         lengths = np.sqrt((queries**2).sum(1) * longest)
         here = -(-nearest // blocks) + 2  # of the nearest in all blocks, about so many are in this one
         runs = _runs(strings, wanted)
+        shared = [_members(strings, order, level) for level in range(SHARED_LEVELS + 1)]
+        trees_of = np.arange(trees)
+        # Runs hold those of longer prefixes, so a search starts where its runs can hold enough vectors.
+        lengths_of_runs = (runs[:, :, :, 1] - runs[:, :, :, 0]).sum(1)
         found = []
         for q in range(len(queries)):
-            level = int(np.flatnonzero((runs[:, :, q, 1] > runs[:, :, q, 0]).any(1))[-1])
+            level = int(np.flatnonzero(lengths_of_runs[:, q] >= min(here, len(ids)))[-1])
             seen = np.zeros(len(ids), dtype=bool)
             scores = np.full(len(ids), -np.inf)
+            products = None
             while True:
-                fresh = np.zeros(len(ids), dtype=bool)
-                for tree, (first, last) in enumerate(runs[level, :, q]):
-                    fresh[order[tree, first:last]] = True
+                if level <= SHARED_LEVELS:
+                    fresh = shared[level][trees_of, wanted[:, q] >> (BITS - level)].any(0)
+                else:
+                    fresh = np.zeros(len(ids), dtype=bool)
+                    for tree, (first, last) in enumerate(runs[level, :, q]):
+                        fresh[order[tree, first:last]] = True
                 fresh &= ~seen
                 fresh[ids == query_ids[q]] = False
                 rows = np.flatnonzero(fresh)
-                scores[rows] = matrix[rows] @ queries[q]
+                if products is None and 8 * len(rows) > len(ids):
+                    products = matrix @ queries[q]  # cheaper than picking so many rows out of the matrix
+                scores[rows] = matrix[rows] @ queries[q] if products is None else products[rows]
                 seen |= fresh
                 if level == 0:
                     break
@@ -88,6 +100,13 @@ def nearest_neighbours(
     return search_blocks(usable, F.col("id") % every == 0, search, nearest, "double")
 
 
+def _members(strings: np.ndarray, order: np.ndarray, level: int) -> np.ndarray:
+    """Whether each vector is in the run of each prefix of ``level`` bits, by tree and prefix."""
+    members = np.zeros((len(strings), 1 << level, strings.shape[1]), dtype=bool)
+    members[np.arange(len(strings))[:, None], strings >> (BITS - level), order] = True
+    return members
+
+
 def _runs(strings: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """First and last place of the run sharing each prefix, by level, tree and query."""
     runs = np.zeros((BITS + 1, *wanted.shape, 2), dtype=np.int32)
