@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.text import hashed_words
+from carelake.llm.text import Words, hashed_words
 from carelake.session import shared_dir
 
 FREQUENT = 256
@@ -58,7 +58,12 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
-def _symbols(words, known: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: pa.Array) -> Iterator[Words]:
+    """Words and their endings, A to Z lower-cased in both, so that capitals change no score."""
+    return hashed_words(texts, fold_endings=True)
+
+
+def _symbols(words: Words, known: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols of all words with an end after each text, and the places of these ends."""
     found = (words.endings % np.uint64(ENDINGS)).astype(np.int32) + FREQUENT
     if len(known):
@@ -110,7 +115,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["word", "ending", "n"])
 
         for batch in batches:
-            for words in hashed_words(batch["text"]):
+            for words in _words(batch["text"]):
                 found, first, counts = np.unique(words.hashes, return_index=True, return_counts=True)
                 kept.append(np.stack([found, words.endings[first] % np.uint64(ENDINGS), counts.astype(np.uint64)]))
                 if sum(x.shape[1] for x in kept) > 2_000_000:
@@ -130,7 +135,7 @@ def _count_events(texts: DataFrame, known: np.ndarray, symbols: np.ndarray) -> D
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch["text"]):
+            for words in _words(batch["text"]):
                 found, ends = _symbols(words, known, symbols)
                 events, counts = np.unique(_contexts(found, ends) * SYMBOLS + found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(events), pa.array(counts)], ["event", "n"])
@@ -221,7 +226,7 @@ def _score_texts(texts: pa.Array, words: np.ndarray, counts: np.ndarray, model:
     results = []
     log_total = np.log10(model.tokens + model.distinct + 1)
     log_end = np.log10(model.ends + 1)
-    for part in hashed_words(texts):
+    for part in _words(texts):
         seen = np.zeros(len(part.hashes), dtype=np.int64)
         if len(words):
             at = np.minimum(np.searchsorted(words, part.hashes), len(words) - 1)
@@ -268,7 +273,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     dealt = dealt.repartition("block")
 
     def own_words(block: pa.Table) -> pa.Table:
-        found = [np.unique(w.hashes) for c in block["text"].chunks for w in hashed_words(c)]
+        found = [np.unique(w.hashes) for c in block["text"].chunks for w in _words(c)]
         words = np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
         number = np.full(len(words), block["block"][0].as_py(), dtype=np.int32)
         return pa.table([pa.array(number), pa.array(words.view(np.int64))], names=["block", "word"])

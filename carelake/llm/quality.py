@@ -51,41 +51,63 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(np.concatenate([own & half, endings, [FEATURES - 1 - min(variety, 15)]]).astype(np.int32))
 
 
-def fit_grades(rows: list[np.ndarray], grades: np.ndarray, rounds: int = 30, least_documents: int = 5) -> GradeModel:
-    """Fit by stochastic gradient steps of decreasing size per weight.
+def _telling(rows: list[np.ndarray], grades: np.ndarray, least_documents: int, least_deviation: float) -> np.ndarray:
+    """Features whose documents have some grade more or less often than chance would bring about.
 
-    Features of fewer than ``least_documents`` documents get no weight.
+    ``least_deviation`` is in standard errors of the grade's share among as many documents.
+    """
+    seen = np.zeros((int(grades.max()) + 1, FEATURES))
+    for row, grade in zip(rows, grades):
+        seen[grade, row] += 1  # a row has each feature once
+    documents = seen.sum(0)
+    share = np.bincount(grades)[:, None] / len(grades)
+    deviation = np.abs(seen - documents * share) >= least_deviation * np.sqrt(np.maximum(documents, 1) * share * (1 - share))
+    return np.flatnonzero((documents >= least_documents) & (deviation & (share > 0)).any(0))
+
+
+def fit_grades(
+    rows: list[np.ndarray], grades: np.ndarray, steps: int = 3000, least_documents: int = 5, least_deviation: float = 6.0
+) -> GradeModel:
+    """Fit by ``steps`` stochastic gradient steps of decreasing size per weight.
+
+    Only features that tell grades apart get a weight: those of at least
+    ``least_documents`` documents and ``least_deviation`` (see ``_telling``). Of
+    the many others, some would fit the rated documents by chance.
     """
     rng = np.random.default_rng(11)
-    documents = np.zeros(FEATURES, dtype=np.int64)
-    for row in rows:
-        documents[row] += 1  # a row has each feature once
-    common = documents >= least_documents
-    rows = [r[common[r]] for r in rows]
-    weights, steps = np.zeros(FEATURES), np.full(FEATURES, 1e-2)
+    telling = _telling(rows, grades, least_documents, least_deviation)
+    place = np.full(FEATURES, -1, dtype=np.int32)
+    place[telling] = np.arange(len(telling))
+    rows = [own[own >= 0] for own in (place[r] for r in rows)]
+    weights, scales = np.zeros(len(telling)), np.full(len(telling), 1e-2)
     levels = int(grades.max())
-    reached = np.array([(grades > k).mean() for k in range(levels)])
-    thresholds = np.log1p(-np.clip(reached, 1e-4, 1 - 1e-4)) - np.log(np.clip(reached, 1e-4, 1 - 1e-4))
-    threshold_steps = np.full(levels, 1.0)
-    for _ in range(rounds):
-        for batch in np.array_split(rng.permutation(len(rows)), -(-len(rows) // 256)):
-            sizes = np.array([len(rows[i]) for i in batch])
-            index = np.concatenate([rows[i] for i in batch])
-            owner = np.repeat(np.arange(len(batch)), sizes)
-            scores = np.bincount(owner, weights[index], len(batch))
-            # The probability of a grade is the difference of two logistic curves of the score.
-            edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-            curve = lambda edge: 1 / (1 + np.exp(np.clip(scores - edge, -50, 50)))
-            above, below = curve(edges[grades[batch] + 1]), curve(edges[grades[batch]])
-            density = np.maximum(above - below, 1e-9)
-            up, down = above * (1 - above) / density, below * (1 - below) / density
-            slope = np.bincount(index, (up - down)[owner], FEATURES) / len(batch) + 1e-5 * weights
-            steps += slope**2
-            weights -= 0.1 * slope / np.sqrt(steps)
-            slope = np.bincount(grades[batch], -up, levels + 1)[:levels] + np.bincount(grades[batch], down, levels + 1)[1:]
-            threshold_steps += (slope / len(batch)) ** 2
-            thresholds = np.maximum.accumulate(thresholds - 0.1 * slope / len(batch) / np.sqrt(threshold_steps))
-    return GradeModel(weights.astype(np.float32), thresholds)
+    reached = np.clip([(grades > k).mean() for k in range(levels)], 1e-4, 1 - 1e-4)
+    thresholds = np.log1p(-reached) - np.log(reached)
+    threshold_scales = np.full(levels, 1e-2)
+    batches: list[np.ndarray] = []
+    for _ in range(steps):
+        if not batches:
+            batches = np.array_split(rng.permutation(len(rows)), -(-len(rows) // 256))
+        batch = batches.pop()
+        sizes = np.array([len(rows[i]) for i in batch])
+        index = np.concatenate([rows[i] for i in batch])
+        owner = np.repeat(np.arange(len(batch)), sizes)
+        scores = np.bincount(owner, weights[index], len(batch))
+        # The probability of a grade is the difference of two logistic curves of the score.
+        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        curve = lambda edge: 1 / (1 + np.exp(np.clip(scores - edge, -50, 50)))
+        above, below = curve(edges[grades[batch] + 1]), curve(edges[grades[batch]])
+        density = np.maximum(above - below, 1e-9)
+        up, down = above * (1 - above) / density, below * (1 - below) / density
+        slope = np.bincount(index, (up - down)[owner], len(weights)) / len(batch) + 1e-5 * weights
+        scales += slope**2
+        weights -= 0.1 * slope / np.sqrt(scales)
+        slope = np.bincount(grades[batch], -up, levels + 1)[:levels] + np.bincount(grades[batch], down, levels + 1)[1:]
+        threshold_scales += (slope / len(batch)) ** 2
+        thresholds = np.maximum.accumulate(thresholds - 0.1 * slope / len(batch) / np.sqrt(threshold_scales))
+    every = np.zeros(FEATURES, dtype=np.float32)
+    every[telling] = weights
+    return GradeModel(every, thresholds)
 
 
 def train_grades(documents: DataFrame, rated: DataFrame, sample: int = SAMPLE) -> GradeModel | None:

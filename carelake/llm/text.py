@@ -31,7 +31,7 @@ class Words(NamedTuple):
     """Words of the rows ``first`` to ``first + len(bounds) - 1`` of a column.
 
     Row i's words are ``hashes[bounds[i]:bounds[i + 1]]``; ``endings`` holds the
-    hash of each word's last two bytes, in their own case.
+    hash of each word's last two bytes, in their own case unless asked otherwise.
     """
 
     first: int
@@ -48,10 +48,11 @@ def mix64(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hashed_words(column: pa.Array, fold_case: bool = True) -> Iterator[Words]:
+def hashed_words(column: pa.Array, fold_case: bool = True, fold_endings: bool = False) -> Iterator[Words]:
     """Hash every word of a string column, a few megabytes of rows at a time.
 
-    ``fold_case`` lower-cases A to Z. Null rows have no words.
+    ``fold_case`` lower-cases A to Z, ``fold_endings`` also in the endings. Null
+    rows have no words.
     """
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -60,16 +61,19 @@ def hashed_words(column: pa.Array, fold_case: bool = True) -> Iterator[Words]:
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
     values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    ending_values = _FOLDED_VALUES if fold_endings else _BYTE_VALUES
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + _CHUNK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(column))
         rows = offsets[first : last + 1] - offsets[first]
-        yield _hash_rows(first, data[offsets[first] : offsets[last]], rows, values)
+        yield _hash_rows(first, data[offsets[first] : offsets[last]], rows, values, ending_values)
         first = last
 
 
-def _hash_rows(first: int, data: np.ndarray, rows: np.ndarray, values: np.ndarray) -> Words:
+def _hash_rows(
+    first: int, data: np.ndarray, rows: np.ndarray, values: np.ndarray, ending_values: np.ndarray
+) -> Words:
     nothing = np.zeros(0, dtype=np.uint64)
     inside = _IS_WORD_BYTE[data]
     before = np.zeros(len(data) + 1, dtype=bool)
@@ -85,7 +89,7 @@ def _hash_rows(first: int, data: np.ndarray, rows: np.ndarray, values: np.ndarra
     hashes = mix64(np.add.reduceat(values[data] * _PLACE_VALUES[place], starts))
     lengths = np.add.reduceat(inside.astype(np.int32), starts)
     last = starts + lengths - 1
-    endings = _BYTE_VALUES[data[last]] + _BYTE_VALUES[data[np.maximum(last - 1, starts)]] * np.uint64(3)
+    endings = ending_values[data[last]] + ending_values[data[np.maximum(last - 1, starts)]] * np.uint64(3)
     return Words(first, np.searchsorted(starts, rows), hashes, mix64(endings))
 
 
