@@ -5,14 +5,21 @@ words and over the words of the class. Both add up weights of the context's
 features: the word before (2-gram), the two words before (3-gram), and the second
 word before alone (skip). Features share a hash table of weights.
 
-Frequent words are words of the model. The others are classed by their last two
-letters, which tell much about language and part of speech; within such a class a
-word has its smoothed share of the class's training words, so every text has a
-probability, unseen words included.
+The most frequent words are outcomes of these softmaxes. The others are classed by
+their last two letters, which tell much about language and part of speech; within
+such a class a word has its smoothed share of the class's training words, so every
+text has a probability, unseen words included.
+
+Every pair of neighbouring words in the training texts is a feature of its own as
+well, so the contexts that the model knows grow with the corpus. A pair multiplies
+the probability of its second word by 1 + n / (s p), where n is how often it was seen,
+p the probability without it and s a strength; all probabilities after the first word
+are then divided by 1 + (occurrences of the first word) / s, which makes them add up
+to 1 again. So these weights follow from counts, without gradient steps.
 
 Training counts (two words before, next word) events over all training texts
-with Spark, a table bounded by the model's vocabulary, then takes gradient steps
-whose sums run in Spark tasks. Exact counts of all words, which grow with the
+with Spark, a table bounded by the softmaxes' outcomes, then takes gradient steps
+whose sums run in Spark tasks. Counts of all words and pairs, which grow with the
 corpus, are never gathered: each block of documents gets those of its own words.
 """
 
@@ -26,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.text import Words, hashed_words
+from carelake.llm.text import Words, hashed_words, mix64
 from carelake.session import shared_dir
 
 FREQUENT = 256
@@ -39,14 +46,24 @@ CLASSES = WORD_CLASSES + ENDINGS + 1
 ROWS = 2048
 WORDS_PER_BLOCK = 1_000_000
 #: Strength of the Gaussian prior on all weights but those of no context.
-PRIOR = 5.0
+PRIOR = 1.0
+#: A context and outcome get a weight if their count is this many standard deviations
+#: from the one expected without context.
+DEVIATION = 3.0
+#: Strength of the softmaxes against pairs of a rare word and the next symbol, and of
+#: a class's word shares against pairs of words.
+SYMBOL_STRENGTH = 100.0
+WORD_STRENGTH = 200.0
+#: Pair keys are numbers from here on; those of events are smaller.
+PAIRS = 1 << 47
 
 
 class LanguageModel(NamedTuple):
     """The frequent words (hashes in order and their symbols), counts, and weights.
 
     ``weights`` has a row per hashed feature: a column per class, then one per
-    frequent word. ``unseen`` is log10 of each ending class's smoothed size.
+    frequent word. ``added`` is what each word of an ending class has on top of its
+    count, ``unseen`` log10 of each such class's size with these additions.
     """
 
     words: np.ndarray
@@ -54,6 +71,7 @@ class LanguageModel(NamedTuple):
     tokens: int
     distinct: int
     ends: int
+    added: float
     unseen: np.ndarray
     weights: np.ndarray
 
@@ -82,10 +100,45 @@ def _contexts(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _feature_rows(contexts: np.ndarray) -> np.ndarray:
-    """Rows of the weight table for each context: none before, 2-gram, skip and 3-gram."""
+    """Rows of the weight table for each context: none before, 2-gram, skip and 3-gram.
+
+    Only 3-grams share rows, by their hash.
+    """
     second, before = contexts // SYMBOLS, contexts % SYMBOLS
-    spread = lambda x, kind: (x * 2654435761 + kind * 40503) % 4294967291 % (ROWS - 1) + 1
-    return np.stack([np.zeros_like(contexts), spread(before, 1), spread(second, 2), spread(contexts, 3)], 1)
+    single = 1 + 2 * SYMBOLS
+    hashed = contexts * 2654435761 % 4294967291 % (ROWS - single) + single
+    return np.stack([np.zeros_like(contexts), 1 + before, 1 + SYMBOLS + second, hashed], 1)
+
+
+def _by_ending(symbols: np.ndarray) -> np.ndarray:
+    """Which symbols are classes of rarer words."""
+    return (symbols >= FREQUENT) & (symbols < END)
+
+
+class Pairs(NamedTuple):
+    """Keys of the pairs that end at each symbol, and where they count.
+
+    ``symbol_keys`` tell the word before and the symbol, ``word_keys`` both words.
+    ``after_rare`` marks symbols after a rarer word, ``rare`` rarer words themselves.
+    """
+
+    symbol_keys: np.ndarray
+    word_keys: np.ndarray
+    after_rare: np.ndarray
+    rare: np.ndarray
+
+    def used(self) -> np.ndarray:
+        """The keys, repeats included, that a text's probability depends on."""
+        return np.concatenate([self.symbol_keys[self.after_rare | self.rare], self.word_keys[self.rare]])
+
+
+def _pairs(words: Words, symbols: np.ndarray, ends: np.ndarray) -> Pairs:
+    hashes = np.insert(words.hashes, words.bounds[1:], 0)
+    before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])  # 0 after an end, so at each start too
+    rare = _by_ending(symbols)
+    after_rare = np.concatenate([[False], rare[:-1]])
+    key = lambda x, seed: ((mix64(mix64(before, seed) + x) >> np.uint64(17)) | np.uint64(PAIRS)).view(np.int64)
+    return Pairs(key(symbols.astype(np.uint64), 1), key(hashes, 2), after_rare, rare)
 
 
 def _log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,19 +184,33 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _count_events(texts: DataFrame, known: np.ndarray, symbols: np.ndarray) -> DataFrame:
-    """context, next and count of all symbols in all texts."""
+    """key and count of all events and pairs in all texts.
+
+    An event's key is its context times SYMBOLS plus the next symbol.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[np.ndarray] = []
+        waiting = 0
+
+        def summed() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(kept), return_counts=True)
+            kept.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
         for batch in batches:
             for words in _words(batch["text"]):
                 found, ends = _symbols(words, known, symbols)
-                events, counts = np.unique(_contexts(found, ends) * SYMBOLS + found, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(events), pa.array(counts)], ["event", "n"])
+                kept += [_contexts(found, ends) * SYMBOLS + found, _pairs(words, found, ends).used()]
+                waiting += sum(map(len, kept[-2:]))
+                if waiting > 8_000_000:
+                    waiting = 0
+                    yield summed()
+        if kept:
+            yield summed()
 
-    counted = texts.select("text").mapInArrow(count, "event long, n long").groupBy("event").agg(F.sum("n").alias("n"))
-    return counted.select(
-        F.floor(F.col("event") / SYMBOLS).alias("context"), (F.col("event") % SYMBOLS).cast("int").alias("next"), "n"
-    )
+    counted = texts.select("text").mapInArrow(count, "key long, n long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _gradient(events: DataFrame, weights: np.ndarray | None) -> np.ndarray:
@@ -182,74 +249,124 @@ def _gradient(events: DataFrame, weights: np.ndarray | None) -> np.ndarray:
     return total
 
 
-def train(texts: DataFrame, counts: DataFrame, rounds: int = 12) -> LanguageModel:
-    """Fit the model to all of ``texts``, whose words ``counts`` has from ``_count_words``."""
+def _added_count(counts: DataFrame, top: list[int], total: np.ndarray, distinct: np.ndarray) -> float:
+    """What to add to the counts of rarer words, so that each occurrence is likeliest given all others.
+
+    ``top`` has the counts of the frequent words, which are left out; ``total`` and
+    ``distinct`` the words by ending.
+    """
+    often = 1000  # counts above differ too little by what is added to tell anything
+    words = np.zeros(often + 1)
+    for row in counts.where(F.col("n") <= often).groupBy("n").agg(F.count("*").alias("words")).collect():
+        words[row["n"]] = row["words"]
+    np.subtract.at(words, [n for n in top if n <= often], 1)
+    n = np.flatnonzero(words)
+    rest = distinct.sum() - len(distinct) - words.sum()
+    tried = 2.0 ** np.arange(-6, 7)
+    fit = [
+        (words[n] * n * np.log(n - 1 + a)).sum() + rest * a - (total * np.log(total + a * distinct)).sum() for a in tried
+    ]
+    return float(tried[np.argmax(fit)])
+
+
+def train(texts: DataFrame, counts: DataFrame, rounds: int = 12) -> tuple[LanguageModel, DataFrame]:
+    """Fit the model to all of ``texts``, whose words ``counts`` has from ``_count_words``.
+
+    Returns the model and the table of its pairs, with key and n.
+    """
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     sizes = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
     ends = texts.count()
-    unseen = np.ones(ENDINGS)
+    total, distinct = np.zeros(ENDINGS), np.ones(ENDINGS)  # one word stands for all unseen ones
     for row in sizes:
-        unseen[row["ending"]] += row["n"] + row["distinct"]
+        total[row["ending"]] += row["n"]
+        distinct[row["ending"]] += row["distinct"]
     for row in top:
-        unseen[row["ending"]] -= row["n"] + 1
+        total[row["ending"]] -= row["n"]
+        distinct[row["ending"]] -= 1
+    added = _added_count(counts, [r["n"] for r in top], total, distinct)
     words = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
     known, symbols = words[order], order.astype(np.int32)
-    # The table has at most SYMBOLS^3 rows, whatever the corpus, so a fixed number of tasks does.
-    events = _count_events(texts, known, symbols).repartition("context").sortWithinPartitions("context")
-    events = events.checkpoint().coalesce(12)
+    counted = _count_events(texts, known, symbols).checkpoint()
+    # There are at most SYMBOLS^3 events, whatever the corpus, so a fixed number of tasks does.
+    events = counted.where(F.col("key") < PAIRS).select(
+        F.floor(F.col("key") / SYMBOLS).alias("context"), (F.col("key") % SYMBOLS).cast("int").alias("next"), "n"
+    )
+    events = events.repartition("context").sortWithinPartitions("context").checkpoint().coalesce(12)
     observed = _gradient(events, None)
     weights = np.zeros_like(observed)
     weights[0, :CLASSES] = np.log(observed[0, :CLASSES] + 1)
     weights[0, CLASSES:] = np.log(observed[0, CLASSES:] + 1)
     change = np.zeros_like(weights)
-    for _ in range(rounds if ends else 0):
+    chosen = np.arange(ROWS)[:, None] == 0
+    for number in range(rounds if ends else 0):
         expected = _gradient(events, weights)
+        if number == 0:
+            chosen = chosen | (np.abs(observed - expected) > DEVIATION * np.sqrt(expected + 1))
         # Scaled by the counts themselves, a step is as long for rare features as for common ones.
-        # The prior keeps weights of contexts small that were seen a few times only.
         slope = observed - expected - np.where(np.arange(ROWS)[:, None] > 0, PRIOR * weights, 0)
         change = 0.5 * change + 0.8 * slope / (observed + expected + 10 + PRIOR)
-        weights += change
-    return LanguageModel(
+        weights += np.where(chosen, change, 0)
+    model = LanguageModel(
         known,
         symbols,
         sum(r["n"] for r in sizes) + ends,
         sum(r["distinct"] for r in sizes) + (ends > 0),
         ends,
-        np.log10(unseen),
+        added,
+        np.log10(total + added * distinct),
         weights.astype(np.float32),
     )
-
-
-def _score_texts(texts: pa.Array, words: np.ndarray, counts: np.ndarray, model: LanguageModel) -> list[np.ndarray]:
-    """n_tokens, n_known, base_score and score of each text, given the counts of its words."""
+    return model, counted.where(F.col("key") >= PAIRS)
+
+
+def _look_up(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each key, 0 for those that the sorted ``known`` lacks."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, counts[at], 0)
+
+
+def _token_logs(part: Words, keys: np.ndarray, counts: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """log10 probability of each word and of the end after each text, given the counts of words and pairs."""
+    symbols, ends = _symbols(part, model.words, model.symbols)
+    contexts, at = np.unique(_contexts(symbols, ends), return_inverse=True)
+    logs = np.empty(len(symbols))
+    order = np.argsort(at, kind="stable")
+    bounds = np.searchsorted(at[order], np.arange(0, len(contexts) + 4096, 4096))
+    for n, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        rows = order[a:b]
+        classes, frequent = _log_probabilities(model.weights, contexts[n * 4096 : (n + 1) * 4096])
+        group, following = at[rows] - n * 4096, symbols[rows]
+        inside = np.where(following < FREQUENT, frequent[group, np.minimum(following, FREQUENT - 1)], 0)
+        logs[rows] = (classes[group, _class_of(following)] + inside) / np.log(10)
+    pairs = _pairs(part, symbols, ends)
+    after, rare = pairs.after_rare, pairs.rare
+    seen = np.insert(_look_up(part.hashes.view(np.int64), keys, counts), part.bounds[1:], 0)
+    with_symbol = np.zeros(len(symbols), dtype=np.int64)
+    with_symbol[after | rare] = _look_up(pairs.symbol_keys[after | rare], keys, counts)
+    before = seen[np.flatnonzero(after) - 1]
+    logs[after] = np.log10((with_symbol[after] + SYMBOL_STRENGTH * 10 ** logs[after]) / (before + SYMBOL_STRENGTH))
+    share = (seen[rare] + model.added) / 10 ** model.unseen[symbols[rare] - FREQUENT]
+    with_word = _look_up(pairs.word_keys[rare], keys, counts)
+    logs[rare] += np.log10((with_word + WORD_STRENGTH * share) / (with_symbol[rare] + WORD_STRENGTH))
+    return logs
+
+
+def _score_texts(texts: pa.Array, keys: np.ndarray, counts: np.ndarray, model: LanguageModel) -> list[np.ndarray]:
+    """n_tokens, n_known, base_score and score of each text, given the counts of its words and pairs."""
     results = []
     log_total = np.log10(model.tokens + model.distinct + 1)
-    log_end = np.log10(model.ends + 1)
     for part in _words(texts):
-        seen = np.zeros(len(part.hashes), dtype=np.int64)
-        if len(words):
-            at = np.minimum(np.searchsorted(words, part.hashes), len(words) - 1)
-            seen = np.where(words[at] == part.hashes, counts[at], 0)
-        symbols, ends = _symbols(part, model.words, model.symbols)
-        log_counts = np.insert(np.log10(seen + 1), part.bounds[1:], log_end)
-        known = np.insert(seen > 0, part.bounds[1:], model.ends > 0)
-        contexts, at = np.unique(_contexts(symbols, ends), return_inverse=True)
-        logs = np.empty(len(symbols))
-        order = np.argsort(at, kind="stable")
-        bounds = np.searchsorted(at[order], np.arange(0, len(contexts) + 4096, 4096))
-        for n, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            rows = order[a:b]
-            classes, frequent = _log_probabilities(model.weights, contexts[n * 4096 : (n + 1) * 4096])
-            group, following = at[rows] - n * 4096, symbols[rows]
-            inside = np.where(following < FREQUENT, frequent[group, np.minimum(following, FREQUENT - 1)], 0)
-            logs[rows] = (classes[group, _class_of(following)] + inside) / np.log(10)
-        by_ending = (symbols >= FREQUENT) & (symbols < END)
-        logs[by_ending] += log_counts[by_ending] - model.unseen[symbols[by_ending] - FREQUENT]
+        seen = np.insert(_look_up(part.hashes.view(np.int64), keys, counts), part.bounds[1:], model.ends)
+        ends = part.bounds[1:] + np.arange(len(part.bounds) - 1)
         starts = np.concatenate([[0], ends[:-1] + 1])
         sums = lambda x: np.add.reduceat(x, starts)
         lengths = ends - starts + 1
-        results.append(np.stack([lengths, sums(known.astype(float)), sums(log_counts) - lengths * log_total, sums(logs)]))
+        base = sums(np.log10(seen + 1)) - lengths * log_total
+        results.append(np.stack([lengths, sums((seen > 0).astype(float)), base, sums(_token_logs(part, keys, counts, model))]))
     return list(np.concatenate(results, 1)) if results else [np.zeros(0)] * 4
 
 
@@ -266,29 +383,35 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where(~F.col("held_out")).select("text")
     counts = _count_words(training).checkpoint()
-    model = train(training, counts)
+    model, pairs = train(training, counts)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
     blocks = 1 + model.tokens // WORDS_PER_BLOCK
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
     dealt = dealt.repartition("block")
 
-    def own_words(block: pa.Table) -> pa.Table:
-        found = [np.unique(w.hashes) for c in block["text"].chunks for w in _words(c)]
-        words = np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
-        number = np.full(len(words), block["block"][0].as_py(), dtype=np.int32)
-        return pa.table([pa.array(number), pa.array(words.view(np.int64))], names=["block", "word"])
-
-    wanted = dealt.groupBy("block").applyInArrow(own_words, "block int, word long")
-    answers = wanted.join(counts.select("word", "n"), "word").select("block", "word", "n")
+    def own_keys(block: pa.Table) -> pa.Table:
+        model = LanguageModel(*shared.value)
+        found = [np.zeros(0, dtype=np.int64)]
+        for chunk in block["text"].chunks:
+            for words in _words(chunk):
+                pairs = _pairs(words, *_symbols(words, model.words, model.symbols))
+                found.append(np.unique(np.concatenate([words.hashes.view(np.int64), pairs.used()])))
+        keys = np.unique(np.concatenate(found))
+        number = np.full(len(keys), block["block"][0].as_py(), dtype=np.int32)
+        return pa.table([pa.array(number), pa.array(keys)], names=["block", "key"])
+
+    wanted = dealt.groupBy("block").applyInArrow(own_keys, "block int, key long")
+    known = counts.select(F.col("word").alias("key"), "n").union(pairs.select("key", "n"))
+    answers = wanted.join(known, "key").select("block", "key", "n")
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words = answers["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        words, seen = words[order], answers["n"].to_numpy()[order]
+        keys = answers["key"].to_numpy()
+        order = np.argsort(keys)
+        keys, seen = keys[order], answers["n"].to_numpy()[order]
         text = block["text"].combine_chunks()
         chunks = text.chunks if isinstance(text, pa.ChunkedArray) else [text]
         model = LanguageModel(*shared.value)
-        parts = [_score_texts(c, words, seen, model) for c in chunks]
+        parts = [_score_texts(c, keys, seen, model) for c in chunks]
         tokens, known, base, score = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0)] * 4
         columns = [
             block["doc_id"].cast(pa.int64()),
