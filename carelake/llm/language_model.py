@@ -10,9 +10,10 @@ their last two letters, which tell much about language and part of speech; withi
 such a class a word has its smoothed share of the class's training words, so every
 text has a probability, unseen words included.
 
-Every pair of neighbouring words in the training texts is a feature of its own as
-well, so the contexts that the model knows grow with the corpus. A pair multiplies
-the probability of its second word by 1 + n / (s p), where n is how often it was seen,
+A growing vocabulary, as many words as twice the root of the training tokens, has
+features of its own as well: each of its words with the outcome that follows, and each
+with the frequent word before it. A pair multiplies
+the probability of what follows by 1 + n / (s p), where n is how often it was seen,
 p the probability without it and s a strength; all probabilities after the first word
 are then divided by 1 + (occurrences of the first word) / s, which makes them add up
 to 1 again. So these weights follow from counts, without gradient steps.
@@ -20,7 +21,8 @@ to 1 again. So these weights follow from counts, without gradient steps.
 Training counts (two words before, next word) events over all training texts
 with Spark, a table bounded by the softmaxes' outcomes, then takes gradient steps
 whose sums run in Spark tasks. Counts of all words and pairs, which grow with the
-corpus, are never gathered: each block of documents gets those of its own words.
+corpus, are never gathered: each block of documents gets those of its own words. Only
+the growing vocabulary is sent to all tasks, 8 bytes a word: 30 MB for 4e12 tokens.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.text import Words, hashed_words, mix64
-from carelake.session import shared_dir
+from carelake.session import run_dir, shared_dir
 
 FREQUENT = 256
 CLASS_SIZE = 16
@@ -50,8 +52,8 @@ PRIOR = 1.0
 #: A context and outcome get a weight if their count is this many standard deviations
 #: from the one expected without context.
 DEVIATION = 3.0
-#: Strength of the softmaxes against pairs of a rare word and the next symbol, and of
-#: a class's word shares against pairs of words.
+#: Strength of the softmaxes against pairs of a word and the next symbol, and of a
+#: class's word shares against pairs of words.
 SYMBOL_STRENGTH = 100.0
 WORD_STRENGTH = 200.0
 #: Pair keys are numbers from here on; those of events are smaller.
@@ -59,7 +61,7 @@ PAIRS = 1 << 47
 
 
 class LanguageModel(NamedTuple):
-    """The frequent words (hashes in order and their symbols), counts, and weights.
+    """The frequent words (hashes in order and their symbols), the growing vocabulary, counts, and weights.
 
     ``weights`` has a row per hashed feature: a column per class, then one per
     frequent word. ``added`` is what each word of an ending class has on top of its
@@ -68,6 +70,7 @@ class LanguageModel(NamedTuple):
 
     words: np.ndarray
     symbols: np.ndarray
+    vocabulary: np.ndarray
     tokens: int
     distinct: int
     ends: int
@@ -110,35 +113,46 @@ def _feature_rows(contexts: np.ndarray) -> np.ndarray:
     return np.stack([np.zeros_like(contexts), 1 + before, 1 + SYMBOLS + second, hashed], 1)
 
 
-def _by_ending(symbols: np.ndarray) -> np.ndarray:
-    """Which symbols are classes of rarer words."""
-    return (symbols >= FREQUENT) & (symbols < END)
+def _look_up(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each key, 0 for those that the sorted ``known`` lacks."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[at] == keys, counts[at], 0)
 
 
 class Pairs(NamedTuple):
     """Keys of the pairs that end at each symbol, and where they count.
 
     ``symbol_keys`` tell the word before and the symbol, ``word_keys`` both words.
-    ``after_rare`` marks symbols after a rarer word, ``rare`` rarer words themselves.
+    ``after`` marks what follows a word of the growing vocabulary; ``rare`` the rarer
+    words that follow a frequent one or a start, ``known`` those of them in that vocabulary.
     """
 
     symbol_keys: np.ndarray
     word_keys: np.ndarray
-    after_rare: np.ndarray
+    after: np.ndarray
     rare: np.ndarray
+    known: np.ndarray
 
-    def used(self) -> np.ndarray:
-        """The keys, repeats included, that a text's probability depends on."""
-        return np.concatenate([self.symbol_keys[self.after_rare | self.rare], self.word_keys[self.rare]])
+    def seen(self) -> np.ndarray:
+        """Keys to count in training, repeats included."""
+        return np.concatenate([self.symbol_keys[self.after | self.known], self.word_keys[self.known]])
 
+    def wanted(self) -> np.ndarray:
+        """Keys whose counts a text's probability depends on, repeats included."""
+        return np.concatenate([self.symbol_keys[self.after | self.rare], self.word_keys[self.known]])
 
-def _pairs(words: Words, symbols: np.ndarray, ends: np.ndarray) -> Pairs:
+
+def _pairs(words: Words, symbols: np.ndarray, vocabulary: np.ndarray) -> Pairs:
     hashes = np.insert(words.hashes, words.bounds[1:], 0)
     before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])  # 0 after an end, so at each start too
-    rare = _by_ending(symbols)
-    after_rare = np.concatenate([[False], rare[:-1]])
+    by_ending = (symbols >= FREQUENT) & (symbols < END)
+    known = by_ending & (_look_up(hashes, vocabulary, np.ones(len(vocabulary), dtype=np.int64)) > 0)
+    rare = by_ending & ~np.concatenate([[False], by_ending[:-1]])
     key = lambda x, seed: ((mix64(mix64(before, seed) + x) >> np.uint64(17)) | np.uint64(PAIRS)).view(np.int64)
-    return Pairs(key(symbols.astype(np.uint64), 1), key(hashes, 2), after_rare, rare)
+    after = np.concatenate([[False], known[:-1]])
+    return Pairs(key(symbols.astype(np.uint64), 1), key(hashes, 2), after, rare, known & rare)
 
 
 def _log_probabilities(weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +197,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def _count_events(texts: DataFrame, known: np.ndarray, symbols: np.ndarray) -> DataFrame:
+def _count_events(texts: DataFrame, known: np.ndarray, symbols: np.ndarray, vocabulary: np.ndarray) -> DataFrame:
     """key and count of all events and pairs in all texts.
 
     An event's key is its context times SYMBOLS plus the next symbol.
@@ -201,7 +215,7 @@ def _count_events(texts: DataFrame, known: np.ndarray, symbols: np.ndarray) -> D
         for batch in batches:
             for words in _words(batch["text"]):
                 found, ends = _symbols(words, known, symbols)
-                kept += [_contexts(found, ends) * SYMBOLS + found, _pairs(words, found, ends).used()]
+                kept += [_contexts(found, ends) * SYMBOLS + found, _pairs(words, found, vocabulary).seen()]
                 waiting += sum(map(len, kept[-2:]))
                 if waiting > 8_000_000:
                     waiting = 0
@@ -274,8 +288,11 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = 12) -> tuple[Langua
 
     Returns the model and the table of its pairs, with key and n.
     """
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     sizes = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
+    size = int(2 * sum(r["n"] for r in sizes) ** 0.5)
+    ranked = counts.orderBy(F.desc("n"), "word").limit(FREQUENT + size).collect()
+    top = ranked[:FREQUENT]
+    vocabulary = np.sort(np.array([r["word"] for r in ranked[FREQUENT:]], dtype=np.int64).view(np.uint64))
     ends = texts.count()
     total, distinct = np.zeros(ENDINGS), np.ones(ENDINGS)  # one word stands for all unseen ones
     for row in sizes:
@@ -288,7 +305,9 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = 12) -> tuple[Langua
     words = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
     known, symbols = words[order], order.astype(np.int32)
-    counted = _count_events(texts, known, symbols).checkpoint()
+    written = run_dir(texts.sparkSession, "word-pairs")
+    _count_events(texts, known, symbols, vocabulary).write.parquet(written)
+    counted = texts.sparkSession.read.parquet(written)
     # There are at most SYMBOLS^3 events, whatever the corpus, so a fixed number of tasks does.
     events = counted.where(F.col("key") < PAIRS).select(
         F.floor(F.col("key") / SYMBOLS).alias("context"), (F.col("key") % SYMBOLS).cast("int").alias("next"), "n"
@@ -311,6 +330,7 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = 12) -> tuple[Langua
     model = LanguageModel(
         known,
         symbols,
+        vocabulary,
         sum(r["n"] for r in sizes) + ends,
         sum(r["distinct"] for r in sizes) + (ends > 0),
         ends,
@@ -321,14 +341,6 @@ def train(texts: DataFrame, counts: DataFrame, rounds: int = 12) -> tuple[Langua
     return model, counted.where(F.col("key") >= PAIRS)
 
 
-def _look_up(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The count of each key, 0 for those that the sorted ``known`` lacks."""
-    if not len(known):
-        return np.zeros(len(keys), dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, counts[at], 0)
-
-
 def _token_logs(part: Words, keys: np.ndarray, counts: np.ndarray, model: LanguageModel) -> np.ndarray:
     """log10 probability of each word and of the end after each text, given the counts of words and pairs."""
     symbols, ends = _symbols(part, model.words, model.symbols)
@@ -342,17 +354,20 @@ def _token_logs(part: Words, keys: np.ndarray, counts: np.ndarray, model: Langua
         group, following = at[rows] - n * 4096, symbols[rows]
         inside = np.where(following < FREQUENT, frequent[group, np.minimum(following, FREQUENT - 1)], 0)
         logs[rows] = (classes[group, _class_of(following)] + inside) / np.log(10)
-    pairs = _pairs(part, symbols, ends)
-    after, rare = pairs.after_rare, pairs.rare
+    pairs = _pairs(part, symbols, model.vocabulary)
+    after, rare = pairs.after, pairs.rare
     seen = np.insert(_look_up(part.hashes.view(np.int64), keys, counts), part.bounds[1:], 0)
     with_symbol = np.zeros(len(symbols), dtype=np.int64)
     with_symbol[after | rare] = _look_up(pairs.symbol_keys[after | rare], keys, counts)
     before = seen[np.flatnonzero(after) - 1]
     logs[after] = np.log10((with_symbol[after] + SYMBOL_STRENGTH * 10 ** logs[after]) / (before + SYMBOL_STRENGTH))
-    share = (seen[rare] + model.added) / 10 ** model.unseen[symbols[rare] - FREQUENT]
-    with_word = _look_up(pairs.word_keys[rare], keys, counts)
-    logs[rare] += np.log10((with_word + WORD_STRENGTH * share) / (with_symbol[rare] + WORD_STRENGTH))
-    return logs
+    by_ending = (symbols >= FREQUENT) & (symbols < END)
+    share = np.ones(len(symbols))
+    share[by_ending] = (seen[by_ending] + model.added) / 10 ** model.unseen[symbols[by_ending] - FREQUENT]
+    with_word = np.zeros(len(symbols), dtype=np.int64)
+    with_word[pairs.known] = _look_up(pairs.word_keys[pairs.known], keys, counts)
+    share[rare] = (with_word[rare] + WORD_STRENGTH * share[rare]) / (with_symbol[rare] + WORD_STRENGTH)
+    return logs + np.log10(share)
 
 
 def _score_texts(texts: pa.Array, keys: np.ndarray, counts: np.ndarray, model: LanguageModel) -> list[np.ndarray]:
@@ -394,8 +409,9 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
         found = [np.zeros(0, dtype=np.int64)]
         for chunk in block["text"].chunks:
             for words in _words(chunk):
-                pairs = _pairs(words, *_symbols(words, model.words, model.symbols))
-                found.append(np.unique(np.concatenate([words.hashes.view(np.int64), pairs.used()])))
+                symbols, _ = _symbols(words, model.words, model.symbols)
+                pairs = _pairs(words, symbols, model.vocabulary)
+                found.append(np.unique(np.concatenate([words.hashes.view(np.int64), pairs.wanted()])))
         keys = np.unique(np.concatenate(found))
         number = np.full(len(keys), block["block"][0].as_py(), dtype=np.int32)
         return pa.table([pa.array(number), pa.array(keys)], names=["block", "key"])
