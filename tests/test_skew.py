@@ -9,6 +9,8 @@ from carelake.functions.columns import row_hash
 from carelake.operators.components import min_label_components
 from carelake.operators.dedupe import first_per_key
 from carelake.operators.loads import scd2_history
+from carelake.plans.reports import build_patient_history_as_of
+from carelake.plans.silver import silver_patients, silver_transactions
 from helpers import plan_text
 
 N = 30_000
@@ -90,3 +92,9 @@ def test_hot_patient_running_balance_matches_one_window(spark):
     cols = ["transaction_id", "seq", "cumulative_billed", "cumulative_paid"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert got.count() == N
+
+
+def test_versions_are_not_copied_for_the_as_of_join(spark, sf001):
+    """An open version covers all years to come; listed by year it would fill a broadcast."""
+    joined = build_patient_history_as_of(silver_transactions(spark, sf001), silver_patients(spark, sf001))
+    assert "Generate" not in plan_text(joined, "simple")
