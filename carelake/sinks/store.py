@@ -5,14 +5,15 @@ a new folder per attempt, ``<table>/version=<run>-<attempt>``, so a job never
 overwrites the version it reads. Append-only tables write only their new rows, into
 a partition of their own per attempt, ``<table>/run_id=<run>-<attempt>``. Nothing stored is ever
 replaced: a repeated run appends what is still missing. A write becomes visible only after
-its row is appended to the commit log (``_commits``), so a run that fails midway
-leaves the previous state readable.
+its row is appended to the table's commit log (``_commits/<table>``), so a run that
+fails midway leaves the previous state readable.
 
 A commit also names the landed batches that it took. Batches that no commit names
 are still to be loaded, whichever run landed them.
 
-One job at a time writes to a table; other tables may be written meanwhile. The log
-has one row per table and run, so it is read on the driver, once per store object.
+One job at a time writes to a table; other tables may be written meanwhile. Each table
+has a log folder of its own, as a finished write clears the temporary files of all writes
+to its folder. A log has one row per run, so it is read on the driver, once per store object.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.sinks.files import append_table, overwrite_table
@@ -44,20 +44,19 @@ class TableStore:
         self.spark, self.root = spark, root.rstrip("/")
         self._known: dict[str, list] = {}
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
+    def log_path(self, table: str) -> str:
+        return f"{self.root}/_commits/{table}"
 
     def _commits(self, table: str) -> list:
         if table not in self._known:
-            log = read_or_empty(self.spark, self.log_path, COMMITS)
-            self._known[table] = sorted(log.where(F.col("table_name") == table).collect(), key=lambda c: c.committed_at)
+            log = read_or_empty(self.spark, self.log_path(table), COMMITS)
+            self._known[table] = sorted(log.collect(), key=lambda c: c.committed_at)
         return self._known[table]
 
     def _commit(self, table: str, run_id: str, folder: str, kind: str, rows: int, batches: Sequence[str]) -> None:
         known = self._commits(table)
         commit = Row(*COMMITS.names)(table, run_id, folder, kind, rows, dt.datetime.now(dt.timezone.utc), list(batches))
-        append_table(self.spark.createDataFrame([commit], COMMITS), self.log_path)
+        append_table(self.spark.createDataFrame([commit], COMMITS), self.log_path(table))
         self._known[table] = [*known, commit]
 
     def taken(self, table: str) -> set[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -119,3 +120,18 @@ def test_an_empty_extract_is_read_as_empty(spark):
     again = LandedTable(spark, landed.root)
     assert again.read(schemas.RAW_DEPARTMENTS).count() == 0
     assert again.read(schemas.RAW_DEPARTMENTS, again.batches()).count() == 1
+
+
+def test_tables_are_stored_at_the_same_time(spark):
+    """Each table has one writer; all write at once."""
+    root = tempfile.mkdtemp(prefix="store-")
+    store = TableStore(spark, root)
+    row = spark.createDataFrame([(1,)], "n int")
+
+    def write(table):
+        return sum(store.append_rows(table, row, f"run{n}") for n in range(4))
+
+    tables = [f"table{n}" for n in range(8)]
+    with ThreadPoolExecutor(len(tables)) as pool:
+        assert list(pool.map(write, tables)) == [4] * len(tables)
+    assert [TableStore(spark, root).read_appended(t, row.schema).count() for t in tables] == [4] * len(tables)
