@@ -39,13 +39,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files landing in ``path``, oldest first, a few per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = 1) -> DataFrame:
+    """Parquet files landing in ``path``, oldest first, a few per micro-batch; None: all that are there."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def start(df: DataFrame, handler, checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
