@@ -103,7 +103,9 @@ def make_handler(tables: TransactionStreamTables, revenue: bool = False, late: b
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = conform_transactions(first_loaded_version(batch, "transactionid"), keep=("landing_date",))
-        stored = earlier(spark, tables.appended, APPENDED, batch_id).where(key_ranges(rows)).select(*KEY)
+        # The batch has the keys of its first versions, without the work of choosing them.
+        ranges = key_ranges(conform_transactions(batch))
+        stored = earlier(spark, tables.appended, APPENDED, batch_id).where(ranges).select(*KEY)
         new_rows = rows.join(stored, KEY, "left_anti").sortWithinPartitions(*reversed(KEY))
         write_batch(new_rows, tables.appended, batch_id)
         # Derived states read the rows just committed, not the lineage.
@@ -137,7 +139,7 @@ def run_transaction_stream(
     checkpoint: str,
     revenue: bool = False,
     late: bool = False,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     name: str = "transactions_stream",
 ) -> TransactionStreamTables:
     """Consume every landed file in ``source`` (oldest first) and return the
