@@ -54,7 +54,7 @@ def make_handler(log_path: str):
 
 
 def run_claims_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-                      files_per_trigger: int = 1, name: str = "claims_stream") -> str:
+                      files_per_trigger: int | None = 1, name: str = "claims_stream") -> str:
     create_table(spark, log_path, LOG)
     stream = file_stream(spark, source, schemas.RAW_CLAIM_FILE_ROWS, files_per_trigger)
     run_to_completion(start(stream, make_handler(log_path), checkpoint, name))
