@@ -59,8 +59,12 @@ def mix_sources(
     least: float = 0.0,
     most: float = 2.0,
     seed: int = 0,
+    by_use: bool = False,
 ) -> DataFrame:
-    """Plan a mix of ``total`` times all words; one row per document.
+    """Mix ``total`` times all words; one row per document, sorted by its first use in training.
+
+    Unused documents come last. With ``by_use`` there is a row per use instead, as of
+    ``in_training_order``.
 
     ``documents`` has doc_id, text and source; ``shares`` gets the sources by
     code point, null last, and gives each its part. A source's target is between
@@ -92,12 +96,17 @@ def mix_sources(
         F.sequence(F.lit(0), F.lit(max(0, math.ceil(most) - 1))),
         lambda use: (place(use) + F.col("size") / 2 <= F.col("target")) & ((use == 0) | (F.col("size") > 0)),
     )
-    return (
+    mixed = (
         placed.withColumn("_uses", uses)
         .withColumn("taken", F.size("_uses") * F.col("size"))
         .withColumn("positions", F.transform("_uses", lambda use: _time(place(use))))
-        .drop("_order", "_before", "_source", "_demand", "_uses")
+        .drop("_before", "_source", "_demand", "_uses")
     )
+    if by_use:
+        return in_training_order(mixed.drop("_order"))
+    # The second key spreads the unused documents, which have no time, over many tasks.
+    order = [F.get("positions", F.lit(0)).asc_nulls_last(), F.col("_order").asc()]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_order")
 
 
 def _demand(phases: Sequence[float]) -> list[float]:

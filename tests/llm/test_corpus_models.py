@@ -52,6 +52,8 @@ def test_a_mix_meets_its_targets_in_training_order(spark):
         assert all(r.taken == r.size * len(r.positions) and r.taken <= 2 * r.size for r in own)
     assert sum(r.taken for r in found) == pytest.approx(1.5 * sum(r.size for r in found), rel=0.02)
     assert sorted(map(str, mixed.collect())) == sorted(map(str, found))
+    firsts = [min(r.positions, default=2) for r in found]  # unused documents come last
+    assert firsts == sorted(firsts)
     times = [r.position for r in in_training_order(mixed).collect()]
     assert times == sorted(times) and 0 <= times[0] and times[-1] <= 1
     heavy = [t for r in found if r.source == "a" for t in r.positions]
