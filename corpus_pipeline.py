@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.jobs import document_grades, read_table
 from carelake.llm.line_dedup import drop_boilerplate_lines
-from carelake.llm.mixing import in_training_order, mix_sources
+from carelake.llm.mixing import mix_sources
 from carelake.llm.packing import pack, tokenize
 from carelake.llm.quality import grade_documents, train_grades
 from carelake.llm.similarity_join import join_similar
@@ -66,13 +66,23 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every document is used at least once. Adds position, the time of that use.
     """
-    return in_training_order(mix_sources(docs, least=1.0)).select(*docs.drop("position").columns, "position")
+    return mix_sources(docs, least=1.0, by_use=True).select(*docs.drop("position").columns, "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each piece of each document in sequences of 1024 tokens, in training order."""
-    pieces = tokenize(docs, os.environ["TOKENIZER_DIR"], keep=["position"]).drop("ids")
-    return pack(pieces, position="position")
+    """Sequences of up to 1024 tokens in training order, as rows of their pieces with token ids.
+
+    The ids of a sequence are those of its rows by offset. Pieces are placed by their
+    lengths; the ids, which are most of the data, are joined to the places afterwards.
+    """
+    keep = ["position", "_text"]
+    pieces = tokenize(docs.withColumn("_text", F.xxhash64("text")), os.environ["TOKENIZER_DIR"], keep=keep)
+    placed = pack(pieces.drop("ids"), position="position")
+    keys = ["doc_id", "piece", *keep]
+    tokens = pieces.select(*[F.col(k).alias(f"_of_{k}") for k in keys], "ids")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    sequences = placed.join(tokens, same).select(*placed.drop("_text").columns, "ids")
+    return sequences.repartitionByRange("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 
 from corpus_pipeline import keep_one_of_similar, mix, pack_sequences, remove_repeated_lines
 
+from carelake.llm.vocabularies import ByteVocabulary
+
 DOCUMENT = "doc_id long, text string, source string, n_chars long"
 
 
@@ -45,6 +48,18 @@ def test_sequences_follow_the_training_order(spark):
     assert late.count(0) > 2 * early.count(0)  # the weight of this source rises
 
 
+def test_sequences_hold_the_tokens_of_their_documents(spark):
+    rng = random.Random(10)
+    texts = {None: "no id", 1: "", 2: words(rng, 900)} | {i: words(rng, 20) for i in range(3, 30)}
+    rows = [(i, t, "s", len(t), n / 30) for n, (i, t) in enumerate(texts.items())]
+    found = pack_sequences(spark, spark.createDataFrame(rows, f"{DOCUMENT}, position double"), "").collect()
+    vocabulary = ByteVocabulary(os.environ["TOKENIZER_DIR"])
+    assert all(len(r.ids) == 4 * r.length for r in found)
+    for doc_id, text in texts.items():
+        pieces = sorted((r.piece, bytes(r.ids)) for r in found if r.doc_id == doc_id)
+        assert np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist() == [*vocabulary.encode(text), 2]
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     rng = random.Random(9)
     a, b, c, d = (words(rng, 30) for _ in range(4))
