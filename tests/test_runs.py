@@ -74,6 +74,14 @@ def test_replay_changes_nothing(spark, sf001):
     assert runs.replay_idempotence(spark, sf001).count() == 0
 
 
+def test_rows_are_compared_as_often_as_they_occur(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "k string, a string, b string")
+    before = table(("1", "x", None), ("2", "x", "y"), ("2", "x", "y"), ("2", "x", "y"), (None, "z", "z"))
+    after = table(("1", None, "x"), ("2", "x", "y"), (None, "z", "z"), ("3", "n", "n"))
+    found = sorted(tuple(r) for r in runs.differing_rows(before, after, ["k"]).collect())
+    assert found == [("after", "1"), ("after", "3"), ("before", "1"), ("before", "2"), ("before", "2")]
+
+
 def test_stopped_run_is_made_up_for(spark, sf001):
     out, day = tempfile.mkdtemp(prefix="resume-"), dt.date(2023, 1, 1)
     _, audit, _ = ingest.landing_root_of(out)
