@@ -1,9 +1,10 @@
 """Exact search for the highest inner products in a tree of metric pages.
 
 A page holds vectors near a routing vector, each with its distance to it, and
-the page's covering radius. Pages are visited in the order of how near their
-vectors can be at best; by the triangle inequality a page is left out if even
-that is too far, and a vector if its stored distance shows that it is.
+the page's covering radius. Every query first visits the page whose vectors can be
+nearest; then each page is compared with all queries that still need it at once. By
+the triangle inequality a query leaves a page out if even its nearest vectors can be
+too far, and a vector goes if its stored distance shows that no query needs it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.vector_blocks import best_rows, is_finite, search_blocks
+from carelake.llm.vector_blocks import is_finite, search_blocks
 
 PAGE_SIZE = 64
 
@@ -30,12 +31,7 @@ def highest_products(vectors: DataFrame, id: str, vector: str, every: int, highe
     whole = usable.select("id", F.transform("vector", lambda x: F.floor(x * scale)).alias("vector"))
 
     def search(matrix, ids, queries, query_ids, blocks):
-        tree = _Pages(matrix)
-        found = []
-        for q, query in enumerate(queries):
-            rows, scores = tree.highest(query, ids, query_ids[q], highest)
-            found.append((np.full(len(rows), q), rows, scores))
-        return tuple(map(np.concatenate, zip(*found)))
+        return _Search(_Pages(matrix), queries, ids, query_ids, highest).run()
 
     return search_blocks(whole, F.col("id") % every == 0, search, highest, "long")
 
@@ -64,22 +60,53 @@ class _Pages:
         self.to_parent = [to_parent[rows] for rows in self.rows]
         self.radius = np.array([d.max(initial=0) for d in self.to_parent])
 
-    def highest(self, query: np.ndarray, ids: np.ndarray, own: int, number: int) -> tuple[np.ndarray, np.ndarray]:
-        exact = query.astype(float)
-        square = float(exact @ exact) + self.square
-        slack = 1e-6 * square**0.5 + 1e-9  # rounding of distances never hides a vector
-        distance = np.sqrt(np.maximum(0, square - 2 * self.routing @ exact))
-        nearest = np.maximum(0, distance - self.radius)
-        rows, scores, reach = np.zeros(0, dtype=int), np.zeros(0, dtype=np.int64), np.inf
-        for page in np.argsort(nearest):
-            if nearest[page] > reach + slack:
-                break
-            near = np.abs(self.to_parent[page] - distance[page]) <= reach + slack
-            more = self.rows[page][near]
-            more = more[ids[more] != own]
-            rows, scores = np.append(rows, more), np.append(scores, self.vectors[more] @ query)
-            best = best_rows(scores, ids[rows], number)
-            rows, scores = rows[best], scores[best]
-            if len(rows) == number:
-                reach = max(0.0, square - 2 * float(scores[-1])) ** 0.5
-        return rows, scores
+
+class _Search:
+    """The best vectors so far of several queries, and how far away a better one can be.
+
+    ``ids`` are those of the vectors in ascending order, so ties go to the smaller row.
+    """
+
+    def __init__(self, pages: _Pages, queries: np.ndarray, ids: np.ndarray, query_ids: np.ndarray, number: int):
+        exact = queries.astype(float)
+        squares = (exact**2).sum(1)
+        # No sum of products passes the product of the lengths: below 2^52, doubles hold all of them exactly.
+        whole = np.sqrt(pages.square * squares.max()) < 2**52
+        self.vectors, self.queries = (pages.vectors.astype(float), exact) if whole else (pages.vectors, queries)
+        self.none = -np.inf if whole else np.iinfo(np.int64).min + 1
+        self.pages, self.ids, self.query_ids = pages, ids, query_ids
+        self.square = squares + pages.square
+        self.slack = 1e-6 * self.square**0.5 + 1e-9  # rounding of distances never hides a vector
+        self.distance = np.sqrt(np.maximum(0, self.square[:, None] - 2 * exact @ pages.routing.T))
+        self.rows = np.full((len(queries), number), -1)
+        self.scores = np.full((len(queries), number), self.none, dtype=self.vectors.dtype)
+        self.reach = np.full(len(queries), np.inf)
+
+    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        nearest = np.maximum(0, self.distance - self.pages.radius)
+        first = nearest.argmin(1)
+        for page in np.unique(first):
+            self.visit(page, np.flatnonzero(first == page))
+        for page in np.argsort(nearest.min(0)):
+            needed = (first != page) & (nearest[:, page] <= self.reach + self.slack)
+            if needed.any():
+                self.visit(page, np.flatnonzero(needed))
+        found, place = np.nonzero(self.scores > self.none)
+        return found, self.rows[found, place], self.scores[found, place].astype(np.int64)
+
+    def visit(self, page: int, queries: np.ndarray) -> None:
+        """Compare the vectors of a page with ``queries`` (their indexes)."""
+        apart = np.abs(self.pages.to_parent[page] - self.distance[queries, page][:, None])
+        rows = self.pages.rows[page][(apart <= (self.reach + self.slack)[queries, None]).any(0)]
+        scores = self.queries[queries] @ self.vectors[rows].T
+        scores[self.ids[rows] == self.query_ids[queries, None]] = self.none
+        better = (scores >= self.scores[queries, -1:]).any(1)
+        queries, scores = queries[better], scores[better]
+        scores = np.concatenate([self.scores[queries], scores], 1)
+        rows = np.concatenate([self.rows[queries], np.broadcast_to(rows, (len(queries), len(rows)))], 1)
+        best = np.lexsort((rows, -scores), axis=1)[:, : self.rows.shape[1]]
+        self.rows[queries] = np.take_along_axis(rows, best, 1)
+        self.scores[queries] = np.take_along_axis(scores, best, 1)
+        last = self.scores[queries, -1]
+        reach = np.sqrt(np.maximum(0, self.square[queries] - 2 * last.astype(float)))
+        self.reach[queries] = np.where(last > self.none, reach, np.inf)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carelake.llm import language_model
+from carelake.llm import language_model, metric_tree
 from carelake.llm.hash_forest import nearest_neighbours
 from carelake.llm.language_model import score_documents
 from carelake.llm.metric_tree import highest_products
@@ -214,6 +214,23 @@ def test_highest_products_are_exact(vectors):
     assert highest_products(table.limit(0), "vec_id", "v", every=1).count() == 0
 
 
+@pytest.mark.parametrize("size", [100, 2**27])
+def test_a_page_is_compared_with_all_queries_at_once(monkeypatch, size):
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-size, size, (1000, 8))
+    vectors[500:600] = vectors[:100]  # ties
+    ids, visits = np.arange(1000) * 3, []
+    visit = metric_tree._Search.visit
+    monkeypatch.setattr(metric_tree._Search, "visit", lambda self, page, queries: visits.append(page) or visit(self, page, queries))
+    pages = metric_tree._Pages(vectors)
+    found = np.stack(metric_tree._Search(pages, vectors[:300], ids, ids[:300], 5).run(), 1)
+    products = vectors[:300] @ vectors.T
+    for q in range(300):
+        best = [row for row in np.lexsort((ids, -products[q])) if row != q][:5]
+        assert found[found[:, 0] == q, 1:].tolist() == [[row, products[q, row]] for row in best]
+    assert len(visits) <= 2 * len(pages.rows)
+
+
 def test_similar_documents_are_all_linked(spark):
     rng = random.Random(6)
     texts = [None, "", " ", "one two", "One two", "one two three"]
