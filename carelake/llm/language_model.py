@@ -80,8 +80,11 @@ class LanguageModel(NamedTuple):
 
 
 def _words(texts: pa.Array) -> Iterator[Words]:
-    """Words and their endings, A to Z lower-cased in both, so that capitals change no score."""
-    return hashed_words(texts, fold_endings=True)
+    """Words and their endings, A to Z lower-cased in both, so that capitals change no score.
+
+    Chunks are large, as each context is worked out once in a chunk.
+    """
+    return hashed_words(texts, fold_endings=True, chunk_bytes=4 << 20)
 
 
 def _symbols(words: Words, known: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

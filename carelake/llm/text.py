@@ -16,7 +16,7 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SEPARATORS = [0x20, *range(0x09, 0x0E)]
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 _random = np.random.default_rng(20240607)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUES[_SEPARATORS] = 0
@@ -48,9 +48,12 @@ def mix64(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hashed_words(column: pa.Array, fold_case: bool = True, fold_endings: bool = False) -> Iterator[Words]:
-    """Hash every word of a string column, a few megabytes of rows at a time.
+def hashed_words(
+    column: pa.Array, fold_case: bool = True, fold_endings: bool = False, chunk_bytes: int = _CHUNK_BYTES
+) -> Iterator[Words]:
+    """Hash every word of a string column, about ``chunk_bytes`` of rows at a time.
 
+    Hashing takes some 35 bytes of memory for each byte of such a chunk.
     ``fold_case`` lower-cases A to Z, ``fold_endings`` also in the endings. Null
     rows have no words.
     """
@@ -64,7 +67,7 @@ def hashed_words(column: pa.Array, fold_case: bool = True, fold_endings: bool =
     ending_values = _FOLDED_VALUES if fold_endings else _BYTE_VALUES
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + _CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1
         last = min(max(last, first + 1), len(column))
         rows = offsets[first : last + 1] - offsets[first]
         yield _hash_rows(first, data[offsets[first] : offsets[last]], rows, values, ending_values)

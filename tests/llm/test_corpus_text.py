@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -35,6 +36,16 @@ def test_a_slice_of_a_column_has_its_own_words():
     assert list(next(hashed_words(column.slice(1))).hashes) == list(whole[2:])
 
 
+def test_hashing_a_large_column_takes_little_memory():
+    column = pa.array(["some words of a made-up text " * 50] * 10_000)
+    tracemalloc.start()
+    for _ in hashed_words(column):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_shingles_of_short_and_repeated_texts():
     words = next(hashed_words(pa.array(["a b c d e f a b c d e", "a b"])))
     assert len(shingles(words.hashes[:11])) == 6
