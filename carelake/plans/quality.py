@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake import schemas
-from carelake.functions.columns import epoch_ms_to_date, iso_date
+from carelake.functions.columns import epoch_ms_to_date, iso_date, row_prints
 from carelake.functions.sources import source_from_path
 from carelake.plans import silver
 from carelake.plans.bronze import build_bronze_claims
@@ -106,15 +106,14 @@ def raw_tables_with_source(spark: SparkSession, root: str) -> dict[str, tuple[Da
 def build_duplicate_row_report(tables: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
     """Total, distinct and repeated rows per raw table and source.
 
-    Each table is grouped once on all its columns (map-side combined), then
-    the group counts are summed per source.
+    Each table is grouped once on fingerprints of its rows (map-side combined), so
+    that no task holds whole rows; then the group counts are summed per source.
     """
     parts = []
     for name, (df, source) in tables.items():
         cols = [c for c in df.columns if c != "source_file"]
-        grouped = df.select(source.alias("source"), *cols).groupBy("source", *cols).agg(
-            F.count(F.lit(1)).alias("_n")
-        )
+        prints = df.select(source.alias("source"), *row_prints(cols))
+        grouped = prints.groupBy("source", "_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             grouped.groupBy("source").agg(
                 F.sum("_n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")

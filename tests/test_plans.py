@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.operators.lookup import lookup
 from carelake.plans import gold, quality, registry, reports, silver
@@ -57,3 +58,11 @@ def test_registry_snapshots_read_their_day_only(spark, sf001):
 def test_top_one_per_key_is_limited_before_the_shuffle(spark, sf001):
     plan = plan_text(silver.silver_transactions(spark, sf001), "simple")
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
+
+
+def test_repeated_rows_are_counted_without_shuffling_whole_rows(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("a", 1, None), ("a", None, 1), ("b", None, None)], "s string, x int, y int")
+    report = quality.build_duplicate_row_report({"made_up": (rows, F.col("s"))})
+    assert {(r.source, r.total_rows, r.distinct_rows) for r in report.collect()} == {("a", 3, 2), ("b", 1, 1)}
+    dealt = [line for line in plan_text(report).splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("x#" in line or "y#" in line for line in dealt)
