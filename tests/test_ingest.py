@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from carelake import schemas
 from carelake.plans import ingest
+from carelake.sinks import files
+from carelake.sinks.landing import LandedTable
 from carelake.sources import control
 from helpers import plan_text
 
@@ -85,3 +87,14 @@ def test_watermarks_on_real_tables(spark, sf001):
     assert all(r.has_history or r.watermark_ts.year == 1900 for r in rows.values())
     plan = plan_text(control.incremental_extract(spark, sf001))
     assert "PushedFilters: [Or(And(EqualTo(datasource" in plan and "GreaterThan(modifieddate" in plan
+
+
+def test_landed_files_are_compressed_and_read_back(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(files, "ROWS_PER_LANDED_FILE", 400)
+    rows = spark.range(1000).selectExpr("'D1' AS deptid", "'made up' AS name", "'a' AS datasource", "current_date() AS landing_date")
+    landed = LandedTable(spark, str(tmp_path / "departments"))
+    assert landed.land(rows.coalesce(1), dt.date(2024, 3, 5), "r1") == 1000
+    written = [f for _, _, names in os.walk(landed.root) for f in names if f.startswith("part-")]
+    assert len(written) == 3 and all(f.endswith(".json.gz") for f in written)
+    assert landed.read(rows.schema).exceptAll(rows).count() == 0
+    assert landed.read(rows.schema).count() == 1000
