@@ -19,22 +19,42 @@ from pyspark.sql import functions as F
 
 from carelake.plans import silver
 from carelake.plans.gold import SilverTables, clean
+from carelake.session import run_dir
+from carelake.sinks.files import overwrite_table
 
 KEY = "_source_system"
 DENIAL_SPLIT = dt.date(2024, 7, 1)
 DELAY_SPLIT = dt.date(2024, 1, 1)
 SEED = 7
+#: Training keeps its rows in memory, wider than they are stored.
+ROWS_PER_TASK = 200_000
 
 
 def _feature_stages(categorical: list[str], numeric: list[str]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-           for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical],
+                        handleInvalid="keep", stringOrderType="alphabetAsc")
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
                         outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features", handleInvalid="keep"
     )
-    return idx + [ohe, assembler]
+    return [idx, ohe, assembler]
+
+
+def _store(examples: DataFrame) -> tuple[DataFrame, int]:
+    """Write the examples, so that the passes of a training do not each derive them again.
+
+    Returns them read back and the number of parts in which a task can hold its rows."""
+    path = run_dir(examples.sparkSession, "model-examples")
+    rows = overwrite_table(examples, path)
+    return examples.sparkSession.read.schema(examples.schema).parquet(path), 1 + rows // ROWS_PER_TASK
+
+
+def _fit_and_score(train: DataFrame, test: DataFrame, features: list, learner, keys: list[str], parts: int) -> DataFrame:
+    """Fit ``learner`` to the features of ``train`` and add its predictions to ``test``."""
+    prepare = Pipeline(stages=features).fit(train)
+    rows = prepare.transform(train).select(*keys, "features", "label_d").repartition(parts, *keys)
+    return learner.fit(rows).transform(prepare.transform(test))
 
 
 def _fill_numeric(df: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
@@ -110,13 +130,12 @@ def build_payment_delay_model(t: DataFrame, split=DELAY_SPLIT) -> DataFrame:
     data = _fill_categorical(delay_examples(t), DELAY_CATEGORICAL)
     data, numeric = _fill_numeric(data, ["amount"])
     data = data.withColumn("label_d", F.col("lag_days").cast("double"))
+    data, parts = _store(data.select("transaction_id", "service_date", "lag_days", "label_d", *DELAY_CATEGORICAL, *numeric))
     train = data.where(F.col("service_date") < F.lit(split))
     test = data.where(F.col("service_date") >= F.lit(split))
-    model = Pipeline(stages=_feature_stages(DELAY_CATEGORICAL, numeric) + [
-        GBTRegressor(labelCol="label_d", featuresCol="features", maxIter=15, maxDepth=5, seed=SEED,
-                     lossType="absolute")
-    ]).fit(train)
-    return model.transform(test).select(
+    learner = GBTRegressor(labelCol="label_d", featuresCol="features", maxIter=15, maxDepth=5, seed=SEED, lossType="absolute")
+    scored = _fit_and_score(train, test, _feature_stages(DELAY_CATEGORICAL, numeric), learner, ["transaction_id", KEY], parts)
+    return scored.select(
         "transaction_id", KEY, "lag_days", F.col("prediction").alias("predicted_lag_days")
     )
 
