@@ -95,12 +95,11 @@ def build_claim_denial_model(claims: DataFrame, encounters: DataFrame, split=DEN
     data = _fill_categorical(denial_examples(claims, encounters), DENIAL_CATEGORICAL)
     data, numeric = _fill_numeric(data, DENIAL_NUMERIC)
     data = data.withColumn("label_d", F.col("label").cast("double"))
+    data, parts = _store(data.select("claim_id", "claim_date", "label", "label_d", *DENIAL_CATEGORICAL, *numeric))
     train = data.where(F.col("claim_date") < F.lit(split))
     test = data.where((F.col("claim_date") >= F.lit(split)))
-    model = Pipeline(stages=_feature_stages(DENIAL_CATEGORICAL, numeric) + [
-        GBTClassifier(labelCol="label_d", featuresCol="features", maxIter=20, maxDepth=4, seed=SEED)
-    ]).fit(train)
-    scored = model.transform(test)
+    learner = GBTClassifier(labelCol="label_d", featuresCol="features", maxIter=20, maxDepth=4, seed=SEED)
+    scored = _fit_and_score(train, test, _feature_stages(DENIAL_CATEGORICAL, numeric), learner, ["claim_id", KEY], parts)
     return scored.select(
         "claim_id", KEY, F.col("label").cast("int"),
         vector_to_array("probability")[1].alias("denial_probability"),

@@ -26,6 +26,12 @@ def test_payment_delay_beats_the_training_mean(spark, sf01):
     assert r.mae <= 0.8 * r.base
 
 
+def test_training_passes_over_stored_examples(spark, sf001):
+    claims = silver.silver_claims(spark, sf001)
+    scored = models.build_claim_denial_model(claims, silver.silver_encounters(spark, sf001))
+    assert scored.inputFiles() and all("/model-examples/" in file for file in scored.inputFiles())
+
+
 def test_forecast_covers_every_series(spark, sf001):
     f = models.monthly_revenue_forecast(spark, sf001)
     series = silver.silver_transactions(spark, sf001).where("NOT _is_quarantined").select(
