@@ -49,6 +49,16 @@ def test_lookups_broadcast_by_measured_size_only(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_facts_are_not_shuffled_with_code_descriptions(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        plan = plan_text(gold.patient_history(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [step for step in plan.split("\n\n") if ") Exchange" in step and "transaction_id#" in step]
+    assert shuffled and not any("procedure_code_descriptions#" in step or "procedure_description#" in step for step in shuffled)
+
+
 def test_registry_snapshots_read_their_day_only(spark, sf001):
     for job in (registry.npi_snapshot, registry.npi_change_detection):
         scans = [ln for ln in plan_text(job(spark, sf001), "simple").splitlines() if "FileScan" in ln]
