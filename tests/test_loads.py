@@ -10,6 +10,7 @@ from carelake.functions.columns import row_hash
 from carelake.operators.loads import (
     append_new, scd1_upsert, scd2_apply, scd2_history, scd2_merge, snapshot_diff,
 )
+from helpers import plan_text
 
 T1, T2, T3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
 HIST = "k string, v string, _row_hash string, is_current boolean, effective_from timestamp, effective_to timestamp"
@@ -67,6 +68,16 @@ def test_scd2_apply_skips_batches_already_reflected(spark):
     assert b == [("P", False), ("Q", True)]
 
 
+def test_scd2_apply_sorts_only_versions_whose_key_arrived(spark):
+    first = [("a", "X", T1), ("b", "X", T1), (None, "X", T1)]
+    stored = scd2_apply(spark.createDataFrame([], HIST), _batch(spark, first), ["k"], "t")
+    stored = spark.createDataFrame(stored.collect(), HIST)
+    out = scd2_apply(stored, _batch(spark, [("a", "Y", T2), (None, "Y", T2)]), ["k"], "t")
+    assert sorted((str(r.k), r.v, r.is_current) for r in out.collect()) == [
+        ("None", "X", False), ("None", "Y", True), ("a", "X", False), ("a", "Y", True), ("b", "X", True)]
+    assert "LeftAnti" in plan_text(out, "simple") and "LeftSemi" in plan_text(out, "simple")
+
+
 def test_upsert_overwrites_with_null_and_keeps_insert_only(spark):
     schema = "id string, copay double, created string"
     target = spark.createDataFrame([("c1", 5.0, "2024-01-01"), ("c2", 1.0, "2024-01-01")], schema)
