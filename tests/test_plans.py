@@ -59,6 +59,24 @@ def test_facts_are_not_shuffled_with_code_descriptions(spark, sf001):
     assert shuffled and not any("procedure_code_descriptions#" in step or "procedure_description#" in step for step in shuffled)
 
 
+@pytest.mark.parametrize("job, copies", [(gold.financial_metrics, 2), (gold.provider_performance, 3)], ids=["financial", "performance"])
+def test_claims_are_shuffled_once_for_both_counts(spark, sf001, job, copies):
+    (expand,) = [line for line in plan_text(job(spark, sf001), "simple").splitlines() if "Expand [[" in line]
+    assert expand.count("], [") == copies  # the list of output columns follows the last copy
+
+
+def test_facts_are_not_shuffled_with_provider_names(spark, sf001):
+    plan = plan_text(gold.provider_performance(spark, sf001))
+    shuffled = [step for step in plan.split("\n\n") if ") Exchange" in step and "encounter_id#" in step]
+    assert shuffled and not any("provider_first_name#" in step for step in shuffled)
+
+
+def test_patient_digests_are_made_for_chosen_rows_only(spark, sf001):
+    plan = plan_text(silver.silver_patients(spark, sf001))
+    shuffled = [step for step in plan.split("\n\n") if ") Exchange" in step and "landing_date#" in step.split("Arguments")[1]]
+    assert shuffled and not any("ssn_hash#" in step for step in shuffled)
+
+
 def test_registry_snapshots_read_their_day_only(spark, sf001):
     for job in (registry.npi_snapshot, registry.npi_change_detection):
         scans = [ln for ln in plan_text(job(spark, sf001), "simple").splitlines() if "FileScan" in ln]
