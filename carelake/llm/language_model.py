@@ -46,7 +46,9 @@ END, START, SYMBOLS = FREQUENT + ENDINGS, FREQUENT + ENDINGS + 1, FREQUENT + END
 WORD_CLASSES = FREQUENT // CLASS_SIZE
 CLASSES = WORD_CLASSES + ENDINGS + 1
 ROWS = 2048
-WORDS_PER_BLOCK = 1_000_000
+#: Each block asks once for the counts of its own words and pairs. Larger blocks repeat
+#: fewer of these questions; their texts and counts must fit in a task's memory.
+WORDS_PER_BLOCK = 2_000_000
 #: Strength of the Gaussian prior on all weights but those of no context.
 PRIOR = 1.0
 #: A context and outcome get a weight if their count is this many standard deviations
@@ -388,6 +390,10 @@ def _score_texts(texts: pa.Array, keys: np.ndarray, counts: np.ndarray, model: L
     return list(np.concatenate(results, 1)) if results else [np.zeros(0)] * 4
 
 
+def _blocks(tokens: int) -> int:
+    return 1 + tokens // WORDS_PER_BLOCK
+
+
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Train on the documents where ``held_out`` is false and score all of them.
 
@@ -403,7 +409,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     counts = _count_words(training).checkpoint()
     model, pairs = train(training, counts)
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
-    blocks = 1 + model.tokens // WORDS_PER_BLOCK
+    blocks = _blocks(model.tokens)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
     dealt = dealt.repartition("block")
 

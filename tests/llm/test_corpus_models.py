@@ -269,3 +269,7 @@ def test_similar_documents_are_all_linked(spark):
 
 def test_held_out_part_is_a_seventh():
     assert abs(sum(zlib.crc32(str(i).encode()) % 7 == 2 for i in range(7000)) - 1000) < 150
+
+
+def test_texts_of_one_and_a_half_million_words_share_their_counts():
+    assert [language_model._blocks(tokens) for tokens in (0, 1_500_000, 2_000_000)] == [1, 1, 2]
